@@ -9,3 +9,11 @@ batch jobs (``tremorlens.plans``) and Structured Streaming jobs
 """
 
 __all__ = ["functions", "operators", "plans", "sources", "streaming"]
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Python workers receive the package's functions (Arrow UDFs, stateful
+# processors) by value, so executors need not have the package installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

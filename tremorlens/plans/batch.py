@@ -16,7 +16,7 @@ from tremorlens.plans import params as P
 from tremorlens.session import run_folder, use_utc
 from tremorlens.sources import archive as arch
 from tremorlens.sources import results, sinks, wire
-from tremorlens.sources.tables import read_table
+from tremorlens.sources.tables import read_table, spread
 
 
 def _readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,7 +103,7 @@ def publish_readings(spark: SparkSession, folder: str, out: str | None = None) -
 
 def _wire(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, folder, "wire_messages")
+    return spread(read_table(spark, folder, "wire_messages"))
 
 
 def decode_messages(spark: SparkSession, folder: str,
@@ -154,7 +154,7 @@ def active_readings(spark: SparkSession, folder: str, as_of: str = P.REGISTRY_AS
 
 def _results(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, folder, "result_messages")
+    return spread(read_table(spark, folder, "result_messages"))
 
 
 def _warnings(spark: SparkSession, folder: str) -> DataFrame:

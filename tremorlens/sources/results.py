@@ -39,30 +39,34 @@ def _count_of(v: Column) -> Column:
 
 
 def classify_results(messages: DataFrame) -> DataFrame:
-    """Decode every record; ``reason`` is null for accepted ones."""
+    """Decode every record; ``reason`` is null for accepted ones.
+
+    The parse runs once per record behind a one-row ``inline`` generator, so
+    filters on decoded fields never re-parse the text.
+    """
     kind = F.col("stream_name")
     mapped = F.lit(None).cast("string")
     for name, k in STREAM_KINDS.items():
         mapped = F.when(kind == name, F.lit(k)).otherwise(mapped)
     staged = messages.withColumn("kind", mapped).withColumn(
         "_text", F.when(F.col("kind").isNotNull(), object_text(F.col("data"))))
-    p = F.from_json(F.col("_text"), RESULT_PAYLOAD)
-    staged = staged.withColumn("_p", p)
+    staged = staged.withColumn("_p", F.from_json(F.col("_text"), RESULT_PAYLOAD))
+    p = F.col("_p")
     is_peak = F.col("kind") == "peaks"
-    staged = staged.select(
-        *messages.columns, "kind", "_text",
-        _text_of(F.col("_p.DEVICE_ID")).alias("device_id"),
-        F.when(is_peak, _count_of(F.col("_p.COUNT_ACCEL"))).alias("count_accel"),
-        F.when(is_peak, F.col("_p.PEAK_ACCELERATION"))
-         .otherwise(F.col("_p.WARNING_ACCELERATION")).alias("acceleration"),
-        parse_time(F.when(is_peak, F.col("_p.ACCELERATION_TIME"))
-                   .otherwise(F.col("_p.WARNING_TIME"))).alias("event_time"),
-    )
+    device = _text_of(p["DEVICE_ID"])
+    event_time = parse_time(F.when(is_peak, p["ACCELERATION_TIME"]).otherwise(p["WARNING_TIME"]))
     reason = (F.when(F.col("kind").isNull(), F.lit("unknown stream"))
               .when(F.col("_text").isNull(), F.lit("json"))
-              .when(F.col("device_id").isNull(), F.lit("device_id"))
-              .when(F.col("event_time").isNull(), F.lit("time")))
-    return staged.withColumn("reason", reason).drop("_text")
+              .when(device.isNull(), F.lit("device_id"))
+              .when(event_time.isNull(), F.lit("time")))
+    fields = F.struct(
+        device.alias("device_id"),
+        F.when(is_peak, _count_of(p["COUNT_ACCEL"])).alias("count_accel"),
+        F.when(is_peak, p["PEAK_ACCELERATION"]).otherwise(p["WARNING_ACCELERATION"])
+        .alias("acceleration"),
+        event_time.alias("event_time"),
+        reason.alias("reason"))
+    return staged.select(*messages.columns, "kind", F.inline(F.array(fields)))
 
 
 def decode_results(messages: DataFrame) -> tuple[DataFrame, DataFrame]:

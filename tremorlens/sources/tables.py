@@ -11,3 +11,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     Column pruning and filters reach the Parquet scan through Catalyst.
     """
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table over every core when its scan yields fewer partitions.
+
+    Large tables already split into many scan tasks and pass through
+    unchanged; a small table stored as one file would otherwise be decoded
+    by a single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
