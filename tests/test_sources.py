@@ -119,3 +119,25 @@ def test_flatten_and_slice(spark):
                                    ["009", "010"])
     assert scanned.count() == 3
     assert scanned.where(F.col("device_id") == "009").count() == 2
+
+
+def test_storing_again_adds_nothing(spark, tmp_path):
+    msgs = _results(spark)
+    table = str(tmp_path / "peak_accel")
+    rows = results.stored_peaks(msgs).select("device_id", "count_acceleration",
+                                             "peak_acceleration", "acceleration_time", "id")
+    sinks.append_new(rows, table)
+    sinks.append_new(rows, table)
+    stored = spark.read.parquet(table)
+    assert stored.count() == 2 and stored.select("id").distinct().count() == 2
+
+
+def test_result_messages_round_trip(spark):
+    peaks = spark.createDataFrame(
+        [("007", 32, None, T), ("5", 0, 0.1 + 0.2, T)],
+        "device_id string, count_accel int, peak_acceleration double, acceleration_time timestamp")
+    texts = [r.m for r in peaks.select(sinks.peak_message().alias("m")).collect()]
+    decoded = [json.loads(t) for t in texts]
+    assert decoded[0] == {"DEVICE_ID": "007", "COUNT_ACCEL": 32, "PEAK_ACCELERATION": None,
+                          "ACCELERATION_TIME": "2020-01-05 04:39:00.000"}
+    assert decoded[1]["PEAK_ACCELERATION"] == 0.1 + 0.2

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tremorlens.operators import alerts, detect, late, registry, reports, stagger
 from tremorlens.operators.sizing import broadcast_if_small
 from tremorlens.plans import params as P
-from tremorlens.session import run_folder, use_utc
+from tremorlens.session import run_folder, table_folder, use_utc
 from tremorlens.sources import archive as arch
 from tremorlens.sources import results, sinks, wire
 from tremorlens.sources.tables import read_table, spread
@@ -177,7 +177,7 @@ def decode_result_messages(spark: SparkSession, folder: str,
 
 def store_peaks(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
     """Append decoded peaks to ``peak_accel`` once each; returns the table."""
-    table = table or f"{run_folder(spark, 'tables')}/peak_accel"
+    table = table or f"{table_folder(spark, folder)}/peak_accel"
     rows = _peaks(spark, folder).select(*reports.PEAK_REPORT_COLUMNS, "id")
     sinks.append_new(rows, table)
     return spark.read.parquet(table).select(*reports.PEAK_REPORT_COLUMNS, "id")
@@ -185,7 +185,7 @@ def store_peaks(spark: SparkSession, folder: str, table: str | None = None) -> D
 
 def store_warnings(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
     """Append decoded warnings to ``warnings`` once each; returns the table."""
-    table = table or f"{run_folder(spark, 'tables')}/warnings"
+    table = table or f"{table_folder(spark, folder)}/warnings"
     cols = ["device_id", "warning_acceleration", "warning_time", "id"]
     sinks.append_new(_warnings(spark, folder).select(*cols), table)
     return spark.read.parquet(table).select(*cols)
@@ -274,7 +274,7 @@ def alert_outbox(spark: SparkSession, folder: str, table: str | None = None) ->
     recipients = alerts.subscriber_endpoints(read_table(spark, folder, "subscribers"))
     outbox = alerts.address(msgs, recipients).withColumn(
         "id", results.row_id("outbox", "device_id", "part", "protocol", "endpoint"))
-    table = table or f"{run_folder(spark, 'tables')}/outbox"
+    table = table or f"{table_folder(spark, folder)}/outbox"
     sinks.append_new(outbox, table)
     return spark.read.parquet(table).select(*alerts.OUTBOX_COLUMNS)
 

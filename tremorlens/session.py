@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -61,3 +62,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, below the checkpoint root."""
     return f"{checkpoint_root(spark)}/tremorlens/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def table_folder(spark: SparkSession, source: str) -> str:
+    """Where the result tables built from ``source`` live.
+
+    The same input always maps to the same folder, so running a storing job
+    again appends into the same tables and, being idempotent, adds nothing.
+    """
+    key = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+    return f"{checkpoint_root(spark)}/tremorlens/tables/{key}"
