@@ -226,7 +226,7 @@ def read_json_warnings(spark: SparkSession, folder: str) -> DataFrame:
         parse_time("WARNING_TIME").alias("warning_time"))
 
 
-def _decoded_results(spark: SparkSession, source: str, max_files_per_trigger, start=None):
+def _result_records(spark: SparkSession, source: str, max_files_per_trigger, start=None):
     msgs = read_stream(spark, source, schemas.RESULT_MESSAGES, max_files_per_trigger)
     if start is not None:
         msgs = msgs.where(F.col("arrival_time") >= F.lit(start).cast("timestamp"))
@@ -239,7 +239,7 @@ def rolling_warnings_job(spark: SparkSession, source: str, out: str, available_n
 
     Equal decoded peaks are one peak; the state store remembers them.
     """
-    msgs = _decoded_results(spark, source, max_files_per_trigger)
+    msgs = _result_records(spark, source, max_files_per_trigger)
     good, _ = results.decode_results(msgs.where(F.col("stream_name") == "peaks-out"))
     peaks = good.dropDuplicates(["device_id", "count_accel", "acceleration", "event_time"])
     peaks = peaks.select("device_id", F.col("acceleration").alias("peak_acceleration"),
@@ -258,7 +258,7 @@ def _warning_records(msgs: DataFrame) -> DataFrame:
 def first_alerts_job(spark: SparkSession, source: str, out: str, available_now: bool = True,
                      max_files_per_trigger: int | None = None) -> Run:
     """Warnings stream -> each device's first warning (``out/alerts``), once ever."""
-    msgs = _decoded_results(spark, source, max_files_per_trigger)
+    msgs = _result_records(spark, source, max_files_per_trigger)
     first = state.stream_first_alerts(_warning_records(msgs))
     return _run([_start(first, f"{out}/alerts", f"{out}/_ck/alerts", "alerts", available_now)],
                 available_now)
@@ -294,7 +294,7 @@ def consume_job(spark: SparkSession, source: str, out: str, available_now: bool
     ``start`` skips records that arrived before it (a start position); after
     the first run the checkpoint, not ``start``, decides where reading resumes.
     """
-    msgs = _decoded_results(spark, source, max_files_per_trigger, start)
+    msgs = _result_records(spark, source, max_files_per_trigger, start)
     tables = f"{out}/tables"
     q = _start_batches(msgs, lambda b, _id: store_batch(b, tables), f"{out}/_ck/consume",
                        "consume", available_now)
@@ -330,7 +330,7 @@ def alert_job(spark: SparkSession, source: str, devices: DataFrame, subscribers:
               max_files_per_trigger: int | None = None) -> Run:
     """Warnings stream -> first alert per device -> located messages to every
     recipient, appended once each to ``out/outbox``."""
-    msgs = _decoded_results(spark, source, max_files_per_trigger)
+    msgs = _result_records(spark, source, max_files_per_trigger)
     first = state.stream_first_alerts(_warning_records(msgs))
     recipients = alerts.subscriber_endpoints(subscribers)
     outbox = f"{out}/outbox"
