@@ -110,3 +110,21 @@ def test_accelerations_and_audit_keep_one_row_per_record(spark):
     assert acc[3].acceleration is None and acc[3].sample_tt is None
     audit = {x.seq_no: x for x in detect.ingest_audit(r).collect()}
     assert sorted(audit) == [1, 2, 3] and audit[2].device_id is None
+
+
+def test_hot_device_spreads_over_tasks(spark):
+    # One device carries most rows across many hours; its peaks must not
+    # land in a single partition.
+    rows = [(i, "007", float(h * 3600 + s), 9.8, 0.5, 0.0, 0)
+            for i, (h, s) in enumerate((h, s) for h in range(24) for s in range(0, 3600, 300))]
+    rows += [(10_000, "001", 0.5, 9.8, 0.5, 0.0, 0)]
+    peaks = detect.bucketed_peaks(detect.sensor_records(_readings(spark, rows)))
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")  # small test data would be coalesced into one task
+    try:
+        parts = (peaks.where(F.col("device_id") == "007")
+                 .select(F.spark_partition_id().alias("p")).distinct().count())
+    finally:
+        spark.conf.set(key, before)
+    assert parts > 1

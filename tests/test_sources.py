@@ -141,3 +141,16 @@ def test_result_messages_round_trip(spark):
     assert decoded[0] == {"DEVICE_ID": "007", "COUNT_ACCEL": 32, "PEAK_ACCELERATION": None,
                           "ACCELERATION_TIME": "2020-01-05 04:39:00.000"}
     assert decoded[1]["PEAK_ACCELERATION"] == 0.1 + 0.2
+
+
+def test_reset_and_scan_tables(spark, tmp_path):
+    tables = str(tmp_path)
+    assert sinks.scan_results(spark, tables, "warnings").count() == 0
+    rows = results.stored_warnings(_results(spark)).select(
+        "device_id", "warning_acceleration", "warning_time", "id")
+    sinks.append_new(rows, f"{tables}/warnings")
+    assert sinks.scan_results(spark, tables, "warnings").count() == 1
+    sinks.reset_table(spark, f"{tables}/warnings", "warnings")
+    scanned = sinks.scan_results(spark, tables, "warnings")
+    assert scanned.count() == 0 and scanned.columns == ["device_id", "warning_acceleration",
+                                                        "warning_time", "id"]

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from tremorlens.functions.signal import finite_or_null
@@ -84,3 +85,56 @@ def append_new(rows: DataFrame, path: str, id_col: str = "id",
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
+
+
+# Declared schemas of the stored result tables.
+TABLE_SCHEMAS = {
+    "peak_accel": T.StructType([
+        T.StructField("device_id", T.StringType(), False),
+        T.StructField("count_acceleration", T.IntegerType()),
+        T.StructField("peak_acceleration", T.DoubleType()),
+        T.StructField("acceleration_time", T.TimestampType()),
+        T.StructField("id", T.StringType(), False),
+    ]),
+    "warnings": T.StructType([
+        T.StructField("device_id", T.StringType(), False),
+        T.StructField("warning_acceleration", T.DoubleType()),
+        T.StructField("warning_time", T.TimestampType()),
+        T.StructField("id", T.StringType(), False),
+    ]),
+}
+
+
+def reset_table(spark: SparkSession, path: str, table: str) -> None:
+    """Empty a stored table and give it its declared schema, on request only.
+
+    Storing jobs never call this: they create a missing table and append.
+    """
+    spark.createDataFrame([], TABLE_SCHEMAS[table]).write.mode("overwrite").parquet(path)
+
+
+def scan_results(spark: SparkSession, tables: str, table: str) -> DataFrame:
+    """Load a stored result table (``peak_accel`` or ``warnings``) for analysis."""
+    found = read_if_exists(spark, f"{tables.rstrip('/')}/{table}")
+    if found is None:
+        return spark.createDataFrame([], TABLE_SCHEMAS[table])
+    return found.select(*TABLE_SCHEMAS[table].fieldNames())
+
+
+def append_jdbc(rows: DataFrame, url: str, table: str, properties: dict[str, str],
+                id_col: str = "id", page_size: int = 1000) -> None:
+    """Append rows to a JDBC table, skipping ids it already holds.
+
+    The stored ids are read back through the same connection, so a retried
+    batch adds nothing; rows are inserted ``page_size`` at a time and bound
+    by column name.
+    """
+    spark = rows.sparkSession
+    try:
+        existing = spark.read.jdbc(url, f"(SELECT {id_col} FROM {table}) ids",
+                                   properties=properties)
+        rows = rows.join(existing, id_col, "left_anti")
+    except Exception:  # the table does not exist yet; the write creates it
+        pass
+    (rows.write.mode("append").option("batchsize", page_size)
+     .jdbc(url, table, properties=properties))
