@@ -128,3 +128,29 @@ def test_hot_device_spreads_over_tasks(spark):
     finally:
         spark.conf.set(key, before)
     assert parts > 1
+
+
+def test_ingest_lag_matches_exact_quantiles(spark, data_dir):
+    import os
+
+    import numpy as np
+    import pandas as pd
+
+    from tremorlens.operators.lag import ingest_lag
+    from tremorlens.sources.tables import read_table
+    readings = read_table(spark, os.path.join(data_dir, "sf0.01"), "readings")
+    got = {r.device_id: r for r in ingest_lag(readings).collect()}
+    pdf = readings.toPandas().drop_duplicates("seq_no")
+    pdf = pdf[pdf.device_id.notna() & np.isfinite(pdf.sample_t)]
+    arrival = pd.to_datetime(pdf.ingest_time, utc=True)
+    epoch = pd.Timestamp("1970-01-01", tz="UTC")
+    pdf = pdf.assign(lag=(arrival - epoch).dt.total_seconds() - pdf.sample_t)
+    assert set(got) == set(pdf.device_id)
+    for device, g in pdf.groupby("device_id"):
+        row = got[device]
+        values = np.sort(g.lag.to_numpy())
+        assert row.records == len(values) and abs(row.lag_max - values[-1]) < 1e-6
+        assert row.over_wait == int((values > 1.0).sum())
+        for q, approx in ((0.5, row.lag_p50), (0.95, row.lag_p95)):
+            rank = np.searchsorted(values, approx, side="right") / len(values)
+            assert abs(rank - q) <= 0.01 + 1.0 / len(values), (device, q)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremorlens.operators import alerts, detect, late, registry, reports, stagger
+from tremorlens.operators import alerts, detect, lag, late, registry, reports, stagger
 from tremorlens.operators.sizing import broadcast_if_small
 from tremorlens.plans import params as P
 from tremorlens.session import run_folder, table_folder, use_utc
@@ -57,6 +57,12 @@ def late_readings(spark: SparkSession, folder: str,
     return late.late_readings(_readings(spark, folder), lateness_seconds)
 
 
+def ingest_lag(spark: SparkSession, folder: str,
+               wait_seconds: float = P.LATENESS_SECONDS) -> DataFrame:
+    """Per device, how long records take to arrive after their sensor time."""
+    return lag.ingest_lag(_readings(spark, folder), wait_seconds)
+
+
 def stagger_peaks(spark: SparkSession, folder: str,
                   range_seconds: float = P.STAGGER_RANGE_SECONDS) -> DataFrame:
     """Per-second peaks under arrival-driven stagger windows."""
