@@ -319,8 +319,8 @@ def flatten_records(spark: SparkSession, folder: str,
 def slice_readings(spark: SparkSession, folder: str, start: str = P.REPLAY_START,
                    end: str = P.REPLAY_END, slice_seconds: int = P.SLICE_SECONDS) -> DataFrame:
     """Archived samples cut into 30 s slices per device and numbered."""
-    samples, _ = arch.flatten_records(_archive(spark, folder))
-    return arch.slice_samples(samples, start, end, slice_seconds).select(
+    samples, _ = arch.explode_samples(_archive(spark, folder))
+    return arch.slice_samples(samples, start, end, slice_seconds, unique=False).select(
         "device_id", "sample_t", "slice", "Index")
 
 
@@ -360,10 +360,10 @@ def ingest_archive(spark: SparkSession, folder: str, out: str | None = None,
     a = a.where((F.col("country") == F.lit(country)) & (F.col("end_t") >= arch._epoch(start)))
     active = registry.active_devices(_devices(spark, folder), as_of).select("device_id")
     a = a.join(broadcast_if_small(active), "device_id", "left_semi")
-    samples, bad = arch.flatten_records(a)
+    samples, bad = arch.explode_samples(a)
     run = out or run_folder(spark, "replay")
     bad.write.mode("errorifexists").parquet(f"{run}/quarantine")
-    sliced = arch.slice_samples(samples, start, end, slice_seconds)
+    sliced = arch.slice_samples(samples, start, end, slice_seconds, unique=False)
     msgs = sliced.select("device_id", "sample_t", "Index", "x", "y", "z",
                          sinks.reading_message().alias("message"),
                          sinks.shard_of(F.col("device_id")).alias("shard"))

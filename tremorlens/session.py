@@ -36,6 +36,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     if checkpoint_dir:
         builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = builder.getOrCreate()
+    if checkpoint_dir:
+        spark.sparkContext.setCheckpointDir(checkpoint_dir)
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 
@@ -49,7 +51,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        try:
+            root = spark.sparkContext.getCheckpointDir()
+        except Exception:  # sessions without a SparkContext handle
+            root = None
     if not root:
         # The warehouse is the other shared location every cluster configures.
         warehouse = spark.conf.get("spark.sql.warehouse.dir", None)

@@ -20,7 +20,9 @@ def spread(df: DataFrame) -> DataFrame:
     unchanged; a small table stored as one file would otherwise be decoded
     by a single task.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        parts = df.rdd.getNumPartitions()
+    except Exception:  # sessions without an RDD API plan the scan themselves
+        return df
+    return df.repartition(cores) if parts < cores else df
