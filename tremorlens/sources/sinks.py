@@ -75,13 +75,20 @@ def append_new(rows: DataFrame, path: str, id_col: str = "id",
     """Append rows whose id the table at ``path`` lacks; create it if absent.
 
     The table is never dropped. Running the same append again adds nothing,
-    which makes retried and redelivered batches harmless.
+    which makes retried and redelivered batches harmless. With
+    ``partition_by`` (a column that equal ids always share, such as the event
+    date), the table is partitioned by it and only the partitions the new
+    rows fall into are read back, so a micro-batch's cost does not grow with
+    the table.
     """
     spark = rows.sparkSession
     existing = read_if_exists(spark, path)
-    new = rows if existing is None else rows.join(
-        existing.select(id_col), id_col, "left_anti")
-    writer = new.write.mode("append")
+    if existing is not None:
+        if partition_by:
+            keys = [r[0] for r in rows.select(partition_by).distinct().collect()]
+            existing = existing.where(F.col(partition_by).isin(keys))
+        rows = rows.join(existing.select(id_col), id_col, "left_anti")
+    writer = rows.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)

@@ -270,6 +270,8 @@ def store_batch(batch: DataFrame, tables: str) -> None:
     Accepted rows go to ``peak_accel`` and ``warnings`` under a stable id;
     rows whose id a table already holds are skipped, so a retried batch or a
     redelivered record adds nothing. Rejected records go to ``quarantine``.
+    Tables are partitioned by date, and a batch reads back only the dates it
+    touches.
     """
     peaks = results.stored_peaks(batch).select(
         F.lit("peak_accel").alias("table"), "device_id", "count_acceleration",
@@ -281,10 +283,11 @@ def store_batch(batch: DataFrame, tables: str) -> None:
         F.col("warning_acceleration").alias("acceleration"),
         F.col("warning_time").alias("event_time"), "id")
     _, bad = results.decode_results(batch)
-    sinks.append_new(peaks, f"{tables}/peak_accel")
-    sinks.append_new(warns, f"{tables}/warnings")
-    sinks.append_new(bad.dropDuplicates(["seq_no"]).withColumn("id", F.col("seq_no").cast("string")),
-                     f"{tables}/quarantine")
+    bad = bad.dropDuplicates(["seq_no"]).withColumn("id", F.col("seq_no").cast("string"))
+    for rows, name, day in ((peaks, "peak_accel", "event_time"), (warns, "warnings", "event_time"),
+                            (bad, "quarantine", "arrival_time")):
+        sinks.append_new(rows.withColumn("day", F.to_date(day)), f"{tables}/{name}",
+                         partition_by="day")
 
 
 def consume_job(spark: SparkSession, source: str, out: str, available_now: bool = True,
