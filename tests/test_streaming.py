@@ -15,7 +15,7 @@ import time
 
 from pyspark.sql import functions as F
 
-from tremorlens.operators import detect, stagger
+from tremorlens.operators import stagger
 from tremorlens.schemas import READINGS, RESULT_MESSAGES, WIRE_MESSAGES
 from tremorlens.streaming import jobs
 
