@@ -31,6 +31,14 @@ PEAK_COLUMNS = ["device_id", "count_accel", "peak_acceleration", "acceleration_t
 WARNING_COLUMNS = ["device_id", "warning_acceleration", "warning_time"]
 
 
+SAMPLE_COLUMNS = ["device_id", "x", "y", "z", "sample_t"]
+
+
+def sample_columns(readings: DataFrame) -> DataFrame:
+    """The sample fields of readings: device_id, x, y, z, sample_t."""
+    return readings.select(*SAMPLE_COLUMNS)
+
+
 def sensor_records(readings: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Records usable for detection, narrowed to the columns detection needs.
 
