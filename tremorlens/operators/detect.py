@@ -1,10 +1,14 @@
 """Batch detection: accelerations, per-second peaks, rolling minimum, warnings.
 
 Plan shape: sensor records are narrowed to (device, second, seq_no,
-acceleration) and shuffled once by (device, hour). Removing repeated
-deliveries, the per-second aggregate and the rolling-minimum window all run
-on that partitioning without another exchange; only a few rows per
-(device, hour) move again to carry the frame across hour boundaries.
+acceleration). Repeated deliveries are removed by an aggregate that combines
+copies inside each map task before its shuffle, so even a record delivered
+millions of times moves once per task. The per-second aggregate combines
+partially before its own, 30-odd times smaller, shuffle. Only peaks are then
+partitioned by (device, hour) for the rolling-minimum window: an hour holds
+at most 3600 peaks of a device, whatever the raw volume, so no task grows
+with a hot device. A few rows per (device, hour) carry the frame across
+hour boundaries.
 """
 
 from __future__ import annotations
@@ -72,13 +76,11 @@ def ingest_audit(readings: DataFrame) -> DataFrame:
 
 
 def bucketed_peaks(records: DataFrame) -> DataFrame:
-    """Peaks per (device, second), partitioned by (device, hour).
+    """Peaks per (device, second), keeping ``_bucket`` and ``_sec``.
 
     Repeated deliveries of one record share ``seq_no`` and are counted once.
-    Output keeps ``_bucket`` and ``_sec`` for the window stage.
     """
-    shuffled = records.repartition("device_id", "_bucket")
-    unique = shuffled.dropDuplicates(["device_id", "_bucket", "_sec", "seq_no"])
+    unique = records.dropDuplicates(["device_id", "_bucket", "_sec", "seq_no"])
     return unique.groupBy("device_id", "_bucket", "_sec").agg(
         F.count("acceleration").cast("int").alias("count_accel"),
         F.max("acceleration").alias("peak_acceleration"),

@@ -51,8 +51,7 @@ def stagger_windows(records: DataFrame, range_seconds: float = 1.0) -> DataFrame
     Output: device_id, _sec, window_start, count_accel, peak_acceleration.
     """
     range_us = int(round(range_seconds * 1_000_000))
-    unique = (records.repartition("device_id", "_bucket")
-              .dropDuplicates(["device_id", "_bucket", "_sec", "seq_no"]))
+    unique = records.dropDuplicates(["device_id", "_bucket", "_sec", "seq_no"])
     arrivals = unique.groupBy("device_id", "_bucket", "_sec").agg(
         F.array_sort(F.collect_list(F.struct(
             F.unix_micros("ingest_time").alias("t"),
@@ -84,7 +83,7 @@ def stagger_warnings(readings: DataFrame, range_seconds: float = 1.0,
     w = stagger_windows(sensor_records(readings, bucket_seconds), range_seconds)
     w = w.withColumn("_ws", F.unix_micros("window_start")).withColumn(
         "_bucket", hour_bucket(F.floor(F.col("_ws") / F.lit(1_000_000)), bucket_seconds))
-    rolled = rolling_min(w.repartition("device_id", "_bucket"), "device_id", "_bucket",
+    rolled = rolling_min(w, "device_id", "_bucket",
                          ["_ws", "_sec"], "peak_acceleration", preceding=preceding)
     return rolled.where(F.col("rolling_min") >= F.lit(threshold)).select(
         "device_id", F.col("rolling_min").alias("warning_acceleration"),

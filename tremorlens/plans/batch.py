@@ -327,14 +327,14 @@ def slice_readings(spark: SparkSession, folder: str, start: str = P.REPLAY_START
 def peaks_from_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Per-second peaks computed directly from the archive (backfill).
 
-    Samples are shuffled once by (device, second); repeated records collapse
-    there and the aggregate runs without a further exchange.
+    Repeated records collapse in an aggregate that combines copies before
+    its shuffle; the per-second aggregate then combines partially too.
     """
     samples, _ = arch.explode_samples(_archive(spark, folder))
     sec = detect.epoch_second("sample_t")
     keyed = samples.select("country", "device_id", "sample_t", sec.alias("_sec"),
                            detect.acceleration("y", "z").alias("acceleration"))
-    keyed = keyed.where(F.col("_sec").isNotNull()).repartition("device_id", "_sec")
+    keyed = keyed.where(F.col("_sec").isNotNull())
     unique = keyed.dropDuplicates(["device_id", "_sec", "sample_t"])
     peaks = unique.groupBy("device_id", "_sec").agg(
         F.min("country").alias("country"),
