@@ -114,11 +114,21 @@ def _wire(spark: SparkSession, folder: str) -> DataFrame:
 
 def decode_messages(spark: SparkSession, folder: str,
                     quarantine: str | None = None) -> DataFrame:
-    """Typed sample rows of the raw input records; bad records quarantined."""
+    """Typed sample rows of the raw input records; bad records quarantined.
+
+    Records are decoded once and written to one table split by outcome; the
+    accepted part is returned and the rejected part is the quarantine.
+    """
     msgs = _wire(spark, folder)
-    quarantine = quarantine or f"{run_folder(spark, 'quarantine')}/wire_messages"
-    wire.quarantine_messages(msgs).write.mode("errorifexists").parquet(quarantine)
-    return wire.decode_messages(msgs)
+    target = quarantine or f"{run_folder(spark, 'decoded')}/wire_messages"
+    rejected = F.col("reason").isNotNull()
+    decoded = wire.decode_all(msgs).select(*wire.DECODED_COLUMNS,
+                                           F.when(rejected, F.col("data")).alias("data"), "reason")
+    (decoded.dropDuplicates(["seq_no"])
+     .withColumn("outcome", F.when(rejected, "quarantine").otherwise("ok"))
+     .write.mode("errorifexists").partitionBy("outcome").parquet(target))
+    stored = spark.read.parquet(target)
+    return stored.where(F.col("outcome") == "ok").select(*wire.DECODED_COLUMNS)
 
 
 def quarantine_messages(spark: SparkSession, folder: str) -> DataFrame:
