@@ -154,3 +154,33 @@ def test_ingest_lag_matches_exact_quantiles(spark, data_dir):
         for q, approx in ((0.5, row.lag_p50), (0.95, row.lag_p95)):
             rank = np.searchsorted(values, approx, side="right") / len(values)
             assert abs(rank - q) <= 0.01 + 1.0 / len(values), (device, q)
+
+
+@pytest.mark.parametrize("bucket_seconds", [1, 4, 3600])
+def test_shaking_episodes_match_brute_force(spark, bucket_seconds):
+    from tremorlens.operators.episodes import shaking_episodes
+    rng = random.Random(3)
+    rows = []
+    for d in ("001", "007", "016"):
+        t = 0
+        for _ in range(60):
+            t += rng.choice([1, 1, 1, 2, 5, 31, 45, 400])
+            rows.append((d, rng.choice([0.5, 0.625, 1.0]), T0 + t))
+    warnings = spark.createDataFrame(
+        [(d, v, BASE + dt.timedelta(seconds=t - T0)) for d, v, t in rows],
+        "device_id string, warning_acceleration double, warning_time timestamp")
+    expected = []
+    for d in ("001", "007", "016"):
+        mine = sorted((t, v) for dd, v, t in rows if dd == d)
+        cur = None
+        for t, v in mine:
+            if cur is None or t - cur[1] > 30:
+                if cur:
+                    expected.append((d, *cur))
+                cur = [t, t, 0, v]
+            cur[1], cur[2], cur[3] = t, cur[2] + 1, max(cur[3], v)
+        expected.append((d, *cur))
+    got = shaking_episodes(warnings, 30, bucket_seconds).collect()
+    assert sorted((r.device_id, _secs(r.episode_start) + T0, _secs(r.episode_end) + T0,
+                   r.warnings, r.max_warning_acceleration) for r in got) == \
+        sorted(tuple(e) for e in expected)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremorlens.operators import alerts, detect, lag, late, registry, reports, stagger
+from tremorlens.operators import alerts, detect, episodes, lag, late, registry, reports, stagger
 from tremorlens.operators.sizing import broadcast_if_small
 from tremorlens.plans import params as P
 from tremorlens.session import run_folder, table_folder, use_utc
@@ -31,6 +31,13 @@ def sustained_shaking(spark: SparkSession, folder: str) -> DataFrame:
     return detect.sustained_shaking(_readings(spark, folder))
 
 
+def shaking_episodes(spark: SparkSession, folder: str,
+                     gap_seconds: int = episodes.GAP_SECONDS) -> DataFrame:
+    """Per device, episodes of sustained shaking: start, end, warnings, strongest value."""
+    return episodes.shaking_episodes(detect.sustained_shaking(_readings(spark, folder)),
+                                     gap_seconds)
+
+
 def peak_per_second(spark: SparkSession, folder: str) -> DataFrame:
     """Count and maximum of accelerations per device and sensor second."""
     return detect.peak_per_second(_readings(spark, folder))
