@@ -176,3 +176,21 @@ def test_consume_is_idempotent(spark):
     assert jobs.read_stored(spark, f"{work}/out").count() == 1
     assert spark.read.parquet(f"{work}/out/tables/quarantine").where(
         F.col("reason") == "unknown stream").count() == 1
+
+
+def test_consume_from_a_start_position(spark):
+    def warning(seq, second, arrival):
+        data = json.dumps({"DEVICE_ID": "005", "WARNING_ACCELERATION": 0.5,
+                           "WARNING_TIME": (NAIVE + dt.timedelta(seconds=second))
+                           .strftime("%Y-%m-%d %H:%M:%S.000")})
+        return (seq, "warnings-out", "s", BASE + dt.timedelta(seconds=arrival), data)
+
+    rows = [warning(1, 1, 1), warning(2, 2, 2), warning(3, 3, 10), warning(4, 4, 11)]
+    work = tempfile.mkdtemp()
+    _write_batches(spark, [rows[:2], rows[2:]], RESULT_MESSAGES, f"{work}/src")
+    start = (NAIVE + dt.timedelta(seconds=10)).strftime("%Y-%m-%d %H:%M:%S")
+    jobs.consume_job(spark, f"{work}/src", f"{work}/late", max_files_per_trigger=1, start=start)
+    got = sorted(_sec(r.event_time) for r in jobs.read_stored(spark, f"{work}/late").collect())
+    assert got == [3, 4]
+    jobs.consume_job(spark, f"{work}/src", f"{work}/all", start="earliest")
+    assert jobs.read_stored(spark, f"{work}/all").count() == 4

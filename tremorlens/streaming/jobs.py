@@ -228,7 +228,7 @@ def read_json_warnings(spark: SparkSession, folder: str) -> DataFrame:
 
 def _result_records(spark: SparkSession, source: str, max_files_per_trigger, start=None):
     msgs = read_stream(spark, source, schemas.RESULT_MESSAGES, max_files_per_trigger)
-    if start is not None:
+    if start is not None and start != "earliest":
         msgs = msgs.where(F.col("arrival_time") >= F.lit(start).cast("timestamp"))
     return msgs
 
@@ -294,8 +294,10 @@ def consume_job(spark: SparkSession, source: str, out: str, available_now: bool
                 max_files_per_trigger: int | None = None, start=None) -> Run:
     """Result streams -> ``peak_accel`` and ``warnings`` tables in ``out/tables``.
 
-    ``start`` skips records that arrived before it (a start position); after
-    the first run the checkpoint, not ``start``, decides where reading resumes.
+    ``start`` is 'earliest' (every record) or an arrival time standing for
+    the moment the job starts: records that arrived before it are skipped.
+    After the first run the checkpoint, not ``start``, decides where reading
+    resumes.
     """
     msgs = _result_records(spark, source, max_files_per_trigger, start)
     tables = f"{out}/tables"
