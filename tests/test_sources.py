@@ -143,14 +143,12 @@ def test_result_messages_round_trip(spark):
     assert decoded[1]["PEAK_ACCELERATION"] == 0.1 + 0.2
 
 
-def test_reset_and_scan_tables(spark, tmp_path):
+def test_scan_tables(spark, tmp_path):
     tables = str(tmp_path)
-    assert sinks.scan_results(spark, tables, "warnings").count() == 0
+    empty = sinks.scan_results(spark, tables, "warnings")
+    assert empty.count() == 0 and empty.columns == ["device_id", "warning_acceleration",
+                                                    "warning_time", "id"]
     rows = results.stored_warnings(_results(spark)).select(
         "device_id", "warning_acceleration", "warning_time", "id")
     sinks.append_new(rows, f"{tables}/warnings")
     assert sinks.scan_results(spark, tables, "warnings").count() == 1
-    sinks.reset_table(spark, f"{tables}/warnings", "warnings")
-    scanned = sinks.scan_results(spark, tables, "warnings")
-    assert scanned.count() == 0 and scanned.columns == ["device_id", "warning_acceleration",
-                                                        "warning_time", "id"]

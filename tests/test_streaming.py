@@ -142,6 +142,7 @@ def test_detect_job_matches_batch_detection(spark):
                                   "sample_t": T0 + s + k / 4})
             rng_rows.append((seq, "shardId-1", "007", BASE + dt.timedelta(seconds=s + k / 4 + 0.1),
                              bytearray(payload.encode())))
+    # A truncated payload, made up for the test.
     rng_rows.append((999, "shardId-1", "007", BASE + dt.timedelta(seconds=3), bytearray(b"{oops")))
     flush = json.dumps({"Index": 0, "device_id": "zz", "x": 0, "y": 0, "z": 0,
                         "sample_t": T0 + 3600})

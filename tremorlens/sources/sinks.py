@@ -112,14 +112,6 @@ TABLE_SCHEMAS = {
 }
 
 
-def reset_table(spark: SparkSession, path: str, table: str) -> None:
-    """Empty a stored table and give it its declared schema, on request only.
-
-    Storing jobs never call this: they create a missing table and append.
-    """
-    spark.createDataFrame([], TABLE_SCHEMAS[table]).write.mode("overwrite").parquet(path)
-
-
 def scan_results(spark: SparkSession, tables: str, table: str) -> DataFrame:
     """Load a stored result table (``peak_accel`` or ``warnings``) for analysis."""
     found = read_if_exists(spark, f"{tables.rstrip('/')}/{table}")
