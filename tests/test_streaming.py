@@ -122,7 +122,8 @@ def test_stream_stagger_equals_batch(spark):
     rows += [_reading(10, "010", 1.5, 0.5, 1500), _reading(11, "010", 1.7, 0.5, 2600),
              _reading(12, "011", 50.0, 0.0, 60_000)]  # the last one closes every window
     work = tempfile.mkdtemp()
-    _write_batches(spark, [rows[:3], rows[3:7], rows[7:]], READINGS, f"{work}/src")
+    # Record 2 is read again in the next micro-batch; it must count once.
+    _write_batches(spark, [rows[:3], [rows[2]] + rows[3:7], rows[7:]], READINGS, f"{work}/src")
     jobs.stagger_job(spark, f"{work}/src", f"{work}/out", max_files_per_trigger=1)
     got = sorted((r.device_id, r._sec - T0, r.count_accel, r.peak_acceleration)
                  for r in spark.read.parquet(f"{work}/out/windows").collect())
