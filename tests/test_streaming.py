@@ -196,3 +196,30 @@ def test_consume_from_a_start_position(spark):
     assert got == [3, 4]
     jobs.consume_job(spark, f"{work}/src", f"{work}/all", start="earliest")
     assert jobs.read_stored(spark, f"{work}/all").count() == 4
+
+
+def test_detect_job_runs_continuously(spark):
+    def record(seq, s, k, y, device="007"):
+        payload = json.dumps({"Index": k, "device_id": device, "x": 9.8, "y": y, "z": 0.0,
+                              "sample_t": T0 + s + k / 4})
+        return (seq, "shardId-1", device, BASE + dt.timedelta(seconds=s + k / 4 + 0.1),
+                bytearray(payload.encode()))
+
+    first = [record(10 * s + k, s, k, 0.75) for s in range(4) for k in range(4)]
+    later = [record(10 * s + k, s, k, 0.75) for s in range(4, 6) for k in range(4)]
+    later.append(record(999, 3600, 0, 0.0, "zz"))  # a much later sample closes the seconds
+    work = tempfile.mkdtemp()
+    _write_batches(spark, [first], WIRE_MESSAGES, f"{work}/src")
+    run = jobs.detect_job(spark, f"{work}/src", f"{work}/out", available_now=False)
+    try:
+        _write_batches(spark, [later], WIRE_MESSAGES, f"{work}/more")
+        for f in os.listdir(f"{work}/more"):
+            shutil.copy2(os.path.join(f"{work}/more", f), os.path.join(f"{work}/src", "x" + f))
+        for q in run.queries:
+            q.processAllAvailable()
+        run.queries[2].processAllAvailable()
+    finally:
+        run.stop()
+    got = sorted(_sec(r.warning_time)
+                 for r in jobs.read_json_warnings(spark, f"{work}/out/warnings-out").collect())
+    assert got == list(range(6))

@@ -206,6 +206,10 @@ def detect_job(spark: SparkSession, source: str, out: str, available_now: bool =
     ]
     if available_now:
         Run(queries).wait()
+    else:
+        # The peaks sink creates its folder when it starts; the warning
+        # stage reads that folder, so it starts once the sink is up.
+        queries[1].processAllAvailable()
     peaks = read_stream(spark, f"{out}/peaks-out", PEAKS_JSON, fmt="json").select(
         F.col("DEVICE_ID").alias("device_id"),
         F.col("PEAK_ACCELERATION").alias("peak_acceleration"),
