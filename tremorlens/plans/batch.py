@@ -199,10 +199,15 @@ def decode_result_messages(spark: SparkSession, folder: str,
 
 
 def store_peaks(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
-    """Append decoded peaks to ``peak_accel`` once each; returns the table."""
+    """Append decoded peaks to ``peak_accel`` once each; returns the table.
+
+    The table is partitioned by day, and only the days being written are
+    read back to skip rows already stored.
+    """
     table = table or f"{table_folder(spark, folder)}/peak_accel"
     rows = _peaks(spark, folder).select(*reports.PEAK_REPORT_COLUMNS, "id")
-    sinks.append_new(rows, table)
+    sinks.append_new(rows.withColumn("day", F.to_date("acceleration_time")), table,
+                     partition_by="day")
     return spark.read.parquet(table).select(*reports.PEAK_REPORT_COLUMNS, "id")
 
 
@@ -210,7 +215,8 @@ def store_warnings(spark: SparkSession, folder: str, table: str | None = None) -
     """Append decoded warnings to ``warnings`` once each; returns the table."""
     table = table or f"{table_folder(spark, folder)}/warnings"
     cols = ["device_id", "warning_acceleration", "warning_time", "id"]
-    sinks.append_new(_warnings(spark, folder).select(*cols), table)
+    rows = _warnings(spark, folder).select(*cols)
+    sinks.append_new(rows.withColumn("day", F.to_date("warning_time")), table, partition_by="day")
     return spark.read.parquet(table).select(*cols)
 
 
