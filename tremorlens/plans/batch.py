@@ -190,12 +190,22 @@ def _peaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def decode_result_messages(spark: SparkSession, folder: str,
                            quarantine: str | None = None) -> DataFrame:
-    """Typed peak and warning rows of the result streams; rejects quarantined."""
+    """Typed peak and warning rows of the result streams; rejects quarantined.
+
+    Records are decoded once and written to one table split by outcome; the
+    accepted part is returned and the rejected part is the quarantine.
+    """
     msgs = _results(spark, folder)
-    _, bad = results.decode_results(msgs)
-    quarantine = quarantine or f"{run_folder(spark, 'quarantine')}/result_messages"
-    bad.dropDuplicates(["seq_no"]).write.mode("errorifexists").parquet(quarantine)
-    return results.decode_result_messages(msgs)
+    target = quarantine or f"{run_folder(spark, 'decoded')}/result_messages"
+    rejected = F.col("reason").isNotNull()
+    decoded = results.classify_results(msgs).select(
+        *results.DECODED_COLUMNS, "stream_name", "shard_id",
+        F.when(rejected, F.col("data")).alias("data"), "reason")
+    (decoded.dropDuplicates(["seq_no"])
+     .withColumn("outcome", F.when(rejected, "quarantine").otherwise("ok"))
+     .write.mode("errorifexists").partitionBy("outcome").parquet(target))
+    stored = spark.read.parquet(target)
+    return stored.where(F.col("outcome") == "ok").select(*results.DECODED_COLUMNS)
 
 
 def store_peaks(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
