@@ -10,7 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremorlens.operators import alerts, detect, episodes, lag, late, registry, reports, stagger
+from tremorlens.operators import (
+    alerts,
+    detect,
+    episodes,
+    gaps,
+    lag,
+    late,
+    registry,
+    reports,
+    stagger,
+)
 from tremorlens.operators.sizing import broadcast_if_small
 from tremorlens.plans import params as P
 from tremorlens.session import run_folder, table_folder, use_utc
@@ -64,6 +74,12 @@ def late_readings(spark: SparkSession, folder: str,
     return late.late_readings(_readings(spark, folder), lateness_seconds)
 
 
+def late_seconds(spark: SparkSession, folder: str,
+                 lateness_seconds: float = P.LATENESS_SECONDS) -> DataFrame:
+    """Per device and second, how many records arrived too late and by how much."""
+    return gaps.late_seconds(late.late_readings(_readings(spark, folder), lateness_seconds))
+
+
 def ingest_lag(spark: SparkSession, folder: str,
                wait_seconds: float = P.LATENESS_SECONDS) -> DataFrame:
     """Per device, how long records take to arrive after their sensor time."""
@@ -378,6 +394,13 @@ def peaks_from_archive(spark: SparkSession, folder: str) -> DataFrame:
                         "count_accel", "peak_acceleration")
 
 
+def archive_gaps(spark: SparkSession, folder: str,
+                 max_gap_seconds: int = gaps.MAX_GAP_SECONDS) -> DataFrame:
+    """Runs of seconds a device skipped inside its bursts in the archive."""
+    samples, _ = arch.explode_samples(_archive(spark, folder))
+    return gaps.sample_gaps(samples, max_gap_seconds)
+
+
 def ingest_archive(spark: SparkSession, folder: str, out: str | None = None,
                    country: str = P.COUNTRY, start: str = P.REPLAY_START,
                    end: str = P.REPLAY_END, as_of: str = P.REGISTRY_AS_OF,

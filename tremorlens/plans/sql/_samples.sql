@@ -7,6 +7,8 @@ good AS (
     SELECT country, device_id, end_t, rate, len(x) AS n, i,
            x[i] AS x, y[i] AS y, z[i] AS z
     FROM good, range(1, len(x) + 1) AS t(i)
+), exploded_all AS (
+    SELECT device_id, end_t - CAST(n - i AS DOUBLE) / rate AS sample_t FROM exploded
 ), samples AS (
     SELECT DISTINCT ON (device_id, sample_t) country, device_id,
            end_t - CAST(n - i AS DOUBLE) / rate AS sample_t, x, y, z
