@@ -7,6 +7,7 @@ folder of ``tremorlens.session.run_folder`` unless a target is given.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -196,12 +197,25 @@ def _results(spark: SparkSession, folder: str) -> DataFrame:
     return spread(read_table(spark, folder, "result_messages"))
 
 
-def _warnings(spark: SparkSession, folder: str) -> DataFrame:
-    return results.stored_warnings(_results(spark, folder))
+def _warnings(spark: SparkSession, folder: str, mentions: str | None = None) -> DataFrame:
+    return results.stored_warnings(_mentioning(_results(spark, folder), mentions))
 
 
-def _peaks(spark: SparkSession, folder: str) -> DataFrame:
-    return results.stored_peaks(_results(spark, folder))
+def _peaks(spark: SparkSession, folder: str, mentions: str | None = None) -> DataFrame:
+    return results.stored_peaks(_mentioning(_results(spark, folder), mentions))
+
+
+def _mentioning(messages: DataFrame, text: str | None) -> DataFrame:
+    """Records whose raw JSON can hold ``text`` as a value, before any parsing.
+
+    A record whose decoded device id or time equals ``text`` carries it
+    verbatim, unless its JSON spells characters as unicode escapes (a
+    backslash and ``u``); such records are kept too. Reports on one device or one second then parse only
+    the records that can match instead of the whole stream.
+    """
+    if text is None:
+        return messages
+    return messages.where(F.col("data").contains(text) | F.col("data").contains("\\u"))
 
 
 def decode_result_messages(spark: SparkSession, folder: str,
@@ -264,25 +278,27 @@ def devices_per_second(spark: SparkSession, folder: str, after: str = P.REPORT_A
 
 def device_warnings(spark: SparkSession, folder: str, device: str = P.REPORT_DEVICE) -> DataFrame:
     """One device's stored warnings in time order."""
-    return reports.device_warnings(_warnings(spark, folder), device)
+    return reports.device_warnings(_warnings(spark, folder, device), device)
 
 
 def device_peaks(spark: SparkSession, folder: str, device: str = P.REPORT_DEVICE,
                  limit: int = P.PEAKS_LIMIT) -> DataFrame:
     """One device's earliest stored peaks, for plotting."""
-    return reports.device_peaks(_peaks(spark, folder), device, limit)
+    return reports.device_peaks(_peaks(spark, folder, device), device, limit)
 
 
 def device_peaks_since(spark: SparkSession, folder: str, device: str = P.REPORT_SINCE_DEVICE,
                        since: str = P.REPORT_SINCE, limit: int = P.SECONDS_LIMIT) -> DataFrame:
     """One device's stored peaks from ``since`` on, earliest first."""
-    return reports.device_peaks(_peaks(spark, folder), device, limit, since)
+    return reports.device_peaks(_peaks(spark, folder, device), device, limit, since)
 
 
 def peaks_at_instant(spark: SparkSession, folder: str, at: str = P.REPORT_AT,
                      limit: int = P.PEAKS_LIMIT) -> DataFrame:
     """All devices' stored peaks for one second."""
-    return reports.peaks_at_instant(_peaks(spark, folder), at, limit)
+    # Stored times are texts with milliseconds; the instant's text must occur.
+    text = pd.Timestamp(at).strftime("%Y-%m-%d %H:%M:%S.%f")[:-3]
+    return reports.peaks_at_instant(_peaks(spark, folder, text), at, limit)
 
 
 # --- alerts -------------------------------------------------------------------------
