@@ -92,6 +92,11 @@ def stored_rows(messages: DataFrame, kind: str) -> DataFrame:
     """
     good, _ = decode_results(messages.where(F.col("stream_name").isin(
         [n for n, k in STREAM_KINDS.items() if k == kind])))
+    return distinct_rows(good)
+
+
+def distinct_rows(good: DataFrame) -> DataFrame:
+    """Accepted rows of one kind, one per distinct decoded value, earliest copy."""
     first = F.min(F.struct("arrival_time", "seq_no")).alias("_first")
     return (good.groupBy("device_id", "count_accel", "acceleration", "event_time").agg(first)
             .select("device_id", "count_accel", "acceleration", "event_time",
@@ -108,7 +113,12 @@ def row_id(table: str, *cols: str) -> Column:
 def stored_peaks(messages: DataFrame) -> DataFrame:
     """The ``peak_accel`` table: device_id, count_acceleration, peak_acceleration,
     acceleration_time, id (plus arrival_time and seq_no of the first copy)."""
-    s = stored_rows(messages, "peaks").select(
+    return peaks_table(stored_rows(messages, "peaks"))
+
+
+def peaks_table(rows: DataFrame) -> DataFrame:
+    """``peak_accel`` rows from distinct decoded peak rows."""
+    s = rows.select(
         "device_id", F.col("count_accel").alias("count_acceleration"),
         F.col("acceleration").alias("peak_acceleration"),
         F.col("event_time").alias("acceleration_time"), "arrival_time", "seq_no")
@@ -119,7 +129,12 @@ def stored_peaks(messages: DataFrame) -> DataFrame:
 def stored_warnings(messages: DataFrame) -> DataFrame:
     """The ``warnings`` table: device_id, warning_acceleration, warning_time, id
     (plus arrival_time and seq_no of the first copy)."""
-    s = stored_rows(messages, "warnings").select(
+    return warnings_table(stored_rows(messages, "warnings"))
+
+
+def warnings_table(rows: DataFrame) -> DataFrame:
+    """``warnings`` rows from distinct decoded warning rows."""
+    s = rows.select(
         "device_id", F.col("acceleration").alias("warning_acceleration"),
         F.col("event_time").alias("warning_time"), "arrival_time", "seq_no")
     return s.withColumn("id", row_id("warnings", "device_id", "warning_acceleration",

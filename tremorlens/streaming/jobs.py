@@ -275,23 +275,32 @@ def store_batch(batch: DataFrame, tables: str) -> None:
     rows whose id a table already holds are skipped, so a retried batch or a
     redelivered record adds nothing. Rejected records go to ``quarantine``.
     Tables are partitioned by date, and a batch reads back only the dates it
-    touches.
+    touches. The batch is decoded once and kept in memory for its outputs.
     """
-    peaks = results.stored_peaks(batch).select(
-        F.lit("peak_accel").alias("table"), "device_id", "count_acceleration",
-        F.col("peak_acceleration").alias("acceleration"),
-        F.col("acceleration_time").alias("event_time"), "id")
-    warns = results.stored_warnings(batch).select(
-        F.lit("warnings").alias("table"), "device_id",
-        F.lit(None).cast("int").alias("count_acceleration"),
-        F.col("warning_acceleration").alias("acceleration"),
-        F.col("warning_time").alias("event_time"), "id")
-    _, bad = results.decode_results(batch)
-    bad = bad.dropDuplicates(["seq_no"]).withColumn("id", F.col("seq_no").cast("string"))
-    for rows, name, day in ((peaks, "peak_accel", "event_time"), (warns, "warnings", "event_time"),
-                            (bad, "quarantine", "arrival_time")):
-        sinks.append_new(rows.withColumn("day", F.to_date(day)), f"{tables}/{name}",
-                         partition_by="day")
+    decoded = results.classify_results(batch).persist()
+    try:
+        good = decoded.where(F.col("reason").isNull())
+        peaks = results.peaks_table(results.distinct_rows(good.where(F.col("kind") == "peaks")))
+        warns = results.warnings_table(
+            results.distinct_rows(good.where(F.col("kind") == "warnings")))
+        peaks = peaks.select(
+            F.lit("peak_accel").alias("table"), "device_id", "count_acceleration",
+            F.col("peak_acceleration").alias("acceleration"),
+            F.col("acceleration_time").alias("event_time"), "id")
+        warns = warns.select(
+            F.lit("warnings").alias("table"), "device_id",
+            F.lit(None).cast("int").alias("count_acceleration"),
+            F.col("warning_acceleration").alias("acceleration"),
+            F.col("warning_time").alias("event_time"), "id")
+        bad = (decoded.where(F.col("reason").isNotNull()).select(*results.REJECT_COLUMNS)
+               .dropDuplicates(["seq_no"]).withColumn("id", F.col("seq_no").cast("string")))
+        for rows, name, day in ((peaks, "peak_accel", "event_time"),
+                                (warns, "warnings", "event_time"),
+                                (bad, "quarantine", "arrival_time")):
+            sinks.append_new(rows.withColumn("day", F.to_date(day)), f"{tables}/{name}",
+                             partition_by="day")
+    finally:
+        decoded.unpersist()
 
 
 def consume_job(spark: SparkSession, source: str, out: str, available_now: bool = True,
