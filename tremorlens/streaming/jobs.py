@@ -9,6 +9,7 @@ Restarting a job with the same ``out`` resumes from its checkpoints.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,9 +67,14 @@ def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: i
     return reader.load(path)
 
 
+def _name(name: str, checkpoint: str) -> str:
+    """Query names must be unique among active queries; the checkpoint is."""
+    return f"{name}-{hashlib.sha1(checkpoint.encode()).hexdigest()[:8]}"
+
+
 def _start(df: DataFrame, path: str, checkpoint: str, name: str, available_now: bool,
            fmt: str = "parquet", mode: str = "append", **options) -> StreamingQuery:
-    w = (df.writeStream.format(fmt).outputMode(mode).queryName(name)
+    w = (df.writeStream.format(fmt).outputMode(mode).queryName(_name(name, checkpoint))
          .option("checkpointLocation", checkpoint).options(**options))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=TRIGGER)
     return w.start(path)
@@ -76,7 +82,8 @@ def _start(df: DataFrame, path: str, checkpoint: str, name: str, available_now:
 
 def _start_batches(df: DataFrame, fn, checkpoint: str, name: str,
                    available_now: bool) -> StreamingQuery:
-    w = df.writeStream.foreachBatch(fn).queryName(name).option("checkpointLocation", checkpoint)
+    w = (df.writeStream.foreachBatch(fn).queryName(_name(name, checkpoint))
+         .option("checkpointLocation", checkpoint))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=TRIGGER)
     return w.start()
 
