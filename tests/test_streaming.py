@@ -223,3 +223,26 @@ def test_detect_job_runs_continuously(spark):
     got = sorted(_sec(r.warning_time)
                  for r in jobs.read_json_warnings(spark, f"{work}/out/warnings-out").collect())
     assert got == list(range(6))
+
+
+def test_two_continuous_jobs_share_a_session(spark):
+    def warning(seq, device, second):
+        data = json.dumps({"DEVICE_ID": device, "WARNING_ACCELERATION": 0.5,
+                           "WARNING_TIME": (NAIVE + dt.timedelta(seconds=second))
+                           .strftime("%Y-%m-%d %H:%M:%S.000")})
+        return (seq, "warnings-out", "s", BASE + dt.timedelta(seconds=second + 1), data)
+
+    work = tempfile.mkdtemp()
+    _write_batches(spark, [[warning(1, "001", 1), warning(2, "005", 2)]], RESULT_MESSAGES,
+                   f"{work}/src")
+    runs = [jobs.consume_job(spark, f"{work}/src", f"{work}/a", available_now=False),
+            jobs.first_alerts_job(spark, f"{work}/src", f"{work}/b", available_now=False)]
+    try:
+        for run in runs:
+            for q in run.queries:
+                q.processAllAvailable()
+    finally:
+        for run in runs:
+            run.stop()
+    assert jobs.read_stored(spark, f"{work}/a").count() == 2
+    assert spark.read.parquet(f"{work}/b/alerts").count() == 2
