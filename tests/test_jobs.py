@@ -135,3 +135,17 @@ def test_stagger_warnings_match_brute_force(spark, data_dir):
             pd.Timestamp(r.window_start))
            for r in batch.stagger_warnings(spark, folder).collect()}
     assert got == {(d, v, pd.Timestamp(t), pd.Timestamp(w)) for d, v, t, w in expected}
+
+
+def test_first_alert_overall_is_the_earliest_stored_warning(spark, data_dir):
+    from tremorlens.sources import results
+    folder = _folder(data_dir)
+    stored = results.stored_warnings(read_table(spark, folder, "result_messages")).toPandas()
+    first = stored.sort_values(["arrival_time", "seq_no"]).iloc[0]
+    got = batch.first_alert_overall(spark, folder).collect()
+    assert len(got) == 1
+    assert (got[0].device_id, got[0].warning_acceleration) == \
+        (first.device_id, first.warning_acceleration)
+    located = {r.device_id: (r.latitude, r.longitude)
+               for r in batch.located_first_alerts(spark, folder).collect()}
+    assert (got[0].latitude, got[0].longitude) == located[first.device_id]
