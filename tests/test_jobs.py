@@ -149,3 +149,16 @@ def test_first_alert_overall_is_the_earliest_stored_warning(spark, data_dir):
     located = {r.device_id: (r.latitude, r.longitude)
                for r in batch.located_first_alerts(spark, folder).collect()}
     assert (got[0].latitude, got[0].longitude) == located[first.device_id]
+
+
+def test_stagger_alerts_are_each_devices_first_window_warning(spark, data_dir):
+    folder = _folder(data_dir)
+    warns = batch.stagger_warnings(spark, folder).toPandas()
+    expected = {d: (g.sort_values(["window_start", "warning_time"]).iloc[0])
+                for d, g in warns.groupby("device_id")}
+    got = {r.device_id: r for r in batch.stagger_alerts(spark, folder).collect()}
+    assert set(got) == set(expected)
+    for d, row in got.items():
+        e = expected[d]
+        assert row.warning_acceleration == e.warning_acceleration
+        assert pd.Timestamp(row.window_start) == pd.Timestamp(e.window_start)

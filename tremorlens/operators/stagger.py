@@ -88,3 +88,16 @@ def stagger_warnings(readings: DataFrame, range_seconds: float = 1.0,
     return rolled.where(F.col("rolling_min") >= F.lit(threshold)).select(
         "device_id", F.col("rolling_min").alias("warning_acceleration"),
         second_timestamp("_sec").alias("warning_time"), "window_start")
+
+
+def stagger_alerts(warnings: DataFrame) -> DataFrame:
+    """Per device, its first stagger-window warning: the one the service emits
+    first (earliest window opening, then sensor second).
+
+    ``min_by`` aggregates partially before its exchange.
+    """
+    first = F.min_by(F.struct("warning_acceleration", "warning_time", "window_start"),
+                     F.struct("window_start", "warning_time"))
+    return (warnings.groupBy("device_id").agg(first.alias("_f"))
+            .select("device_id", "_f.warning_acceleration", "_f.warning_time",
+                    "_f.window_start"))

@@ -99,6 +99,13 @@ def stagger_warnings(spark: SparkSession, folder: str,
     return stagger.stagger_warnings(_readings(spark, folder), range_seconds)
 
 
+def stagger_alerts(spark: SparkSession, folder: str,
+                   range_seconds: float = P.STAGGER_RANGE_SECONDS) -> DataFrame:
+    """Each device's first warning as the stagger-window service emits it."""
+    return stagger.stagger_alerts(stagger.stagger_warnings(_readings(spark, folder),
+                                                           range_seconds))
+
+
 def encode_peaks(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Peaks as peaks-stream JSON messages, written to the peaks stream folder."""
     peaks = detect.peak_per_second(_readings(spark, folder))
