@@ -30,15 +30,16 @@ SAMPLE = 1200
 SAMPLE_CHARS = 50_000
 PASSES, STEPS_PER_PASS, BATCH, RATE = 2, 60, 192, 0.03
 REMEMBERED = 500_000
-INPUTS = 6
+STARTS = (3, 4, 5)  # characters that a word may begin with
+INPUTS = 3 + len(STARTS)
 _PRIOR = 5.0  # texts' worth of doubt about a feature
 _STRIP = ".,;:!?\"'()[]{}*-_<>…«»¿¡"
 
 
 def _spelling(word: str) -> tuple[str, list[str], list[str]]:
-    """The bare word, its beginnings, and its 4-grams, each as a feature's name."""
+    """The bare word, its beginnings (of more than themselves), and its 4-grams, as feature names."""
     word = word.lower().strip(_STRIP)[:64]
-    return "=" + word, ["^" + word[:3], "^" + word[:4], "^" + word[:5]], [
+    return "=" + word, ["^" + word[:n] for n in STARTS if n < len(word)], [
         word[i:i + 4] for i in range(len(word) - 3)]
 
 
@@ -64,11 +65,12 @@ def _evidence(texts: list[np.ndarray], labels: np.ndarray, names: list[str]) ->
 
 
 def _inputs(word: bytes, evidence: dict[str, float]) -> tuple[float, ...]:
-    whole, (a, b, c), grams = _spelling(word.decode())
+    whole, starts, grams = _spelling(word.decode())
     get = evidence.get
     known = [get(g, 0.0) for g in grams] or (0.0,)
-    return (get(whole, 0.0), get(a, 0.0), get(b, 0.0), get(c, 0.0), max(known),
-            sum(known) / len(known))
+    begins = [get(s, 0.0) for s in starts]
+    return (get(whole, 0.0), max(known), sum(known) / len(known), *begins,
+            *(0.0,) * (len(STARTS) - len(begins)))
 
 
 class _Words(dict):
