@@ -166,7 +166,7 @@ def write_archive(pages: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES,
     rows = keyed.select("page_id", "url", "sha", F.lit(False).alias("mark"),
                         F.lit(None).cast("long").alias("first"), "html").union(marks)
     sorted_rows = (rows.select(range_number(F.col("page_id"), ranges).alias("shard"), "*")
-                   .repartition("shard")
+                   .repartition(max(1, len(ranges)), "shard")
                    .sortWithinPartitions("shard", "page_id", "url", "sha", F.desc("mark")))
     fs, path = FileSystem.from_uri(folder)
     fs.create_dir(path, recursive=True)
@@ -243,4 +243,4 @@ def read_archive(spark: SparkSession, folder: str, payloads: bool = True) -> Dat
     headers; a damaged record raises an error. Revisits have no payload.
     """
     files = spark.read.schema(FILE_SCHEMA).parquet(f"{folder}/{MANIFEST}").select("file")
-    return files.repartition("file").mapInArrow(_reader(folder, payloads), RECORD_SCHEMA)
+    return files.repartition(max(1, files.count()), "file").mapInArrow(_reader(folder, payloads), RECORD_SCHEMA)
