@@ -2,61 +2,31 @@
 
 Spark's JSON reader stops after the first value, so ``{"a":1} junk`` and
 ``{"a":1}{"b":2}`` parse as if they were clean. Stream records must be one
-object and nothing else. A flat object (scalar values only) is a regular
-language, so the common case is settled inside the JVM by a full-match
-regular expression. Only text that fails it and still starts like an object
-(nested values, or broken input) goes to a small Arrow-batched checker.
+object and nothing else. The text is therefore read as the first item of an
+array that ends with a number derived from the text itself: only if the text
+is exactly one value does the array have two items and end with that number.
+Everything runs inside the JVM, and what the reader refuses (broken escapes,
+raw control characters, nesting beyond its limit) is not an object.
 """
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-# JSON grammar pieces for a flat object; NaN, Infinity and -Infinity are
-# accepted as number literals, as the sensor firmware writes them.
-_WS = r"[ \t\n\r]*"
-_STR = r'"(?:[^"\\]++|\\.)*+"'
-_NUM = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
-_VAL = rf"(?:{_STR}|{_NUM}|true|false|null|NaN|Infinity|-Infinity)"
-_PAIR = rf"{_STR}{_WS}:{_WS}{_VAL}"
-FLAT_OBJECT = rf"^{_WS}\{{{_WS}(?:{_PAIR}(?:{_WS},{_WS}{_PAIR})*+{_WS})?\}}{_WS}$"
 BLANK = r"^[ \t\n\r]*$"
 
 
-def _constant(name: str) -> float:
-    return {"NaN": float("nan"), "Infinity": float("inf"), "-Infinity": float("-inf")}[name]
-
-
-@F.pandas_udf(T.StringType())
-def _object_text(texts: pd.Series) -> pd.Series:
-    """Re-serialise text holding one JSON object (any nesting), else null."""
-
-    def one(t):
-        if t is None:
-            return None
-        try:
-            value = json.loads(t, parse_constant=_constant)
-        except ValueError:
-            return None
-        return json.dumps(value) if isinstance(value, dict) else None
-
-    return texts.map(one)
-
-
 def object_text(text: Column) -> Column:
     """``text`` if it holds exactly one JSON object, else null.
 
-    Flat objects pass straight through; the checker only receives the rare
-    rows the pattern rejects, every other row hands it a null.
+    NaN, Infinity and -Infinity are accepted as numbers, as the sensor
+    firmware writes them.
     """
-    flat = text.rlike(FLAT_OBJECT)
-    checked = _object_text(F.when(~flat & text.rlike(r"^[ \t\n\r]*\{"), text))
-    return F.when(flat, text).otherwise(checked)
+    mark = F.xxhash64(text).cast("string")
+    items = F.from_json(F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]")), "array<string>")
+    whole = (F.size(items) == 2) & (F.get(items, F.lit(1)) == mark)
+    return F.when(text.rlike(r"^[ \t\n\r]*\{") & whole, text)
 
 
 def is_blank(text: Column) -> Column:

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Beyond this many epoch seconds (about year 9900) a time cannot be a
-# timestamp; such values are treated like any other non-finite time.
-_MAX_EPOCH_SECONDS = 2.5e11
+# A timestamp holds microseconds in 64 bits, so no time beyond this many epoch
+# seconds can be one; such values are treated like any other non-finite time.
+_MAX_EPOCH_SECONDS = 9.2e12
 
 
 def _col(c: Column | str) -> Column:

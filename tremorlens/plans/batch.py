@@ -155,11 +155,7 @@ def decode_messages(spark: SparkSession, folder: str,
     rejected = F.col("reason").isNotNull()
     decoded = wire.decode_all(msgs).select(*wire.DECODED_COLUMNS,
                                            F.when(rejected, F.col("data")).alias("data"), "reason")
-    (decoded.dropDuplicates(["seq_no"])
-     .withColumn("outcome", F.when(rejected, "quarantine").otherwise("ok"))
-     .write.mode("errorifexists").partitionBy("outcome").parquet(target))
-    stored = spark.read.parquet(target)
-    return stored.where(F.col("outcome") == "ok").select(*wire.DECODED_COLUMNS)
+    return sinks.split_by_outcome(decoded, target).select(*wire.DECODED_COLUMNS)
 
 
 def quarantine_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -216,13 +212,13 @@ def _mentioning(messages: DataFrame, text: str | None) -> DataFrame:
     """Records whose raw JSON can hold ``text`` as a value, before any parsing.
 
     A record whose decoded device id or time equals ``text`` carries it
-    verbatim, unless its JSON spells characters as unicode escapes (a
-    backslash and ``u``); such records are kept too. Reports on one device or one second then parse only
+    verbatim, unless its JSON escapes characters; records with a backslash are
+    therefore kept too. Reports on one device or one second then parse only
     the records that can match instead of the whole stream.
     """
     if text is None:
         return messages
-    return messages.where(F.col("data").contains(text) | F.col("data").contains("\\u"))
+    return messages.where(F.col("data").contains(text) | F.col("data").contains("\\"))
 
 
 def decode_result_messages(spark: SparkSession, folder: str,
@@ -238,11 +234,20 @@ def decode_result_messages(spark: SparkSession, folder: str,
     decoded = results.classify_results(msgs).select(
         *results.DECODED_COLUMNS, "stream_name", "shard_id",
         F.when(rejected, F.col("data")).alias("data"), "reason")
-    (decoded.dropDuplicates(["seq_no"])
-     .withColumn("outcome", F.when(rejected, "quarantine").otherwise("ok"))
-     .write.mode("errorifexists").partitionBy("outcome").parquet(target))
-    stored = spark.read.parquet(target)
-    return stored.where(F.col("outcome") == "ok").select(*results.DECODED_COLUMNS)
+    return sinks.split_by_outcome(decoded, target).select(*results.DECODED_COLUMNS)
+
+
+def _accepted(spark: SparkSession, folder: str, kind: str) -> DataFrame:
+    """Distinct decoded rows of one kind; rejected records are quarantined."""
+    decoded = decode_result_messages(spark, folder)
+    return results.distinct_rows(decoded.where(F.col("kind") == kind))
+
+
+def _stored_by_day(rows: DataFrame, time: str, table: str) -> DataFrame:
+    """Append to a table partitioned by day, and read the table."""
+    dated = rows.withColumn("day", F.to_date(time))
+    sinks.append_new(dated, table, partition_by="day")
+    return rows.sparkSession.read.schema(dated.schema).parquet(table).select(*rows.columns)
 
 
 def store_peaks(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
@@ -252,19 +257,17 @@ def store_peaks(spark: SparkSession, folder: str, table: str | None = None) -> D
     read back to skip rows already stored.
     """
     table = table or f"{table_folder(spark, folder)}/peak_accel"
-    rows = _peaks(spark, folder).select(*reports.PEAK_REPORT_COLUMNS, "id")
-    sinks.append_new(rows.withColumn("day", F.to_date("acceleration_time")), table,
-                     partition_by="day")
-    return spark.read.parquet(table).select(*reports.PEAK_REPORT_COLUMNS, "id")
+    rows = results.peaks_table(_accepted(spark, folder, "peaks")).select(
+        *reports.PEAK_REPORT_COLUMNS, "id")
+    return _stored_by_day(rows, "acceleration_time", table)
 
 
 def store_warnings(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
     """Append decoded warnings to ``warnings`` once each; returns the table."""
     table = table or f"{table_folder(spark, folder)}/warnings"
     cols = ["device_id", "warning_acceleration", "warning_time", "id"]
-    rows = _warnings(spark, folder).select(*cols)
-    sinks.append_new(rows.withColumn("day", F.to_date("warning_time")), table, partition_by="day")
-    return spark.read.parquet(table).select(*cols)
+    rows = results.warnings_table(_accepted(spark, folder, "warnings")).select(*cols)
+    return _stored_by_day(rows, "warning_time", table)
 
 
 def table_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -430,18 +433,19 @@ def ingest_archive(spark: SparkSession, folder: str, out: str | None = None,
                    slice_seconds: int = P.SLICE_SECONDS) -> DataFrame:
     """Replay the archive of active devices as one input message per sample.
 
-    Records of the country whose samples can reach the range are flattened;
-    rejected records are quarantined; samples of devices active at ``as_of``
+    Rejected records of the whole archive are quarantined; records of the
+    country whose samples can reach the range are flattened; samples of devices active at ``as_of``
     inside the range are sliced, numbered and written as messages keyed by
     device, two shards, each device always on the same shard.
     """
-    a = _archive(spark, folder)
-    a = a.where((F.col("country") == F.lit(country)) & (F.col("end_t") >= arch._epoch(start)))
-    active = registry.active_devices(_devices(spark, folder), as_of).select("device_id")
-    a = a.join(broadcast_if_small(active), "device_id", "left_semi")
-    samples, bad = arch.explode_samples(a)
+    good, bad = arch.split_records(_archive(spark, folder))
     run = out or run_folder(spark, "replay")
     bad.write.mode("errorifexists").parquet(f"{run}/quarantine")
+    first_t = F.col("end_t") - (F.size("x") - 1) / F.col("rate")
+    good = good.where((F.col("country") == F.lit(country)) & (F.col("end_t") >= arch._epoch(start))
+                      & (first_t < arch._epoch(end)))
+    active = registry.active_devices(_devices(spark, folder), as_of).select("device_id")
+    samples, _ = arch.explode_samples(good.join(broadcast_if_small(active), "device_id", "left_semi"))
     sliced = arch.slice_samples(samples, start, end, slice_seconds, unique=False)
     msgs = sliced.select("device_id", "sample_t", "Index", "x", "y", "z",
                          sinks.reading_message().alias("message"),

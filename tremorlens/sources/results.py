@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorlens.functions.jsonobj import object_text
+from tremorlens.functions.signal import finite_or_null
 from tremorlens.functions.text import parse_time
 from tremorlens.schemas import RESULT_PAYLOAD
 
@@ -62,8 +63,9 @@ def classify_results(messages: DataFrame) -> DataFrame:
     fields = F.struct(
         device.alias("device_id"),
         F.when(is_peak, _count_of(p["COUNT_ACCEL"])).alias("count_accel"),
-        F.when(is_peak, p["PEAK_ACCELERATION"]).otherwise(p["WARNING_ACCELERATION"])
-        .alias("acceleration"),
+        # The texts "NaN" and "Infinity" would pass for numbers.
+        finite_or_null(F.when(is_peak, p["PEAK_ACCELERATION"])
+                       .otherwise(p["WARNING_ACCELERATION"])).alias("acceleration"),
         event_time.alias("event_time"),
         reason.alias("reason"))
     return staged.select(*messages.columns, "kind", F.inline(F.array(fields)))

@@ -56,12 +56,28 @@ def write_messages(messages: DataFrame, folder: str, device: str = "device_id",
 
     Range partitioning on (device, order) keeps each device's messages in
     order across consecutive files while splitting a hot device over tasks.
+    The shard leads the sort, or the writer would sort by it once more and
+    lose the order below it.
     """
     (messages.repartitionByRange(device, order)
-     .sortWithinPartitions(device, order)
+     .sortWithinPartitions(shard, device, order)
      .write.mode("errorifexists").partitionBy(shard).parquet(folder))
 
 
+def split_by_outcome(decoded: DataFrame, folder: str) -> DataFrame:
+    """Write decoded records under ``outcome=ok`` or ``outcome=quarantine``; returns the former.
+
+    A record with a ``reason`` is quarantined. Records sharing ``seq_no`` are one.
+    """
+    rejected = F.col("reason").isNotNull()
+    split = decoded.dropDuplicates(["seq_no"]).withColumn(
+        "outcome", F.when(rejected, "quarantine").otherwise("ok"))
+    split.write.mode("errorifexists").partitionBy("outcome").parquet(folder)
+    # The schema is given, since an empty input leaves no file to read it from.
+    stored = decoded.sparkSession.read.schema(split.schema).parquet(folder)
+    return stored.where(F.col("outcome") == "ok")
+
+
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     """The table at ``path``, or None when it has not been created yet."""
     try:
@@ -122,18 +138,14 @@ def scan_results(spark: SparkSession, tables: str, table: str) -> DataFrame:
 
 def append_jdbc(rows: DataFrame, url: str, table: str, properties: dict[str, str],
                 id_col: str = "id", page_size: int = 1000) -> None:
-    """Append rows to a JDBC table, skipping ids it already holds.
+    """Append rows to an existing JDBC table, skipping ids it already holds.
 
     The stored ids are read back through the same connection, so a retried
     batch adds nothing; rows are inserted ``page_size`` at a time and bound
     by column name.
     """
     spark = rows.sparkSession
-    try:
-        existing = spark.read.jdbc(url, f"(SELECT {id_col} FROM {table}) ids",
-                                   properties=properties)
-        rows = rows.join(existing, id_col, "left_anti")
-    except Exception:  # the table does not exist yet; the write creates it
-        pass
+    existing = spark.read.jdbc(url, f"(SELECT {id_col} FROM {table}) ids", properties=properties)
+    rows = rows.join(existing, id_col, "left_anti")
     (rows.write.mode("append").option("batchsize", page_size)
      .jdbc(url, table, properties=properties))

@@ -10,6 +10,7 @@ Restarting a job with the same ``out`` resumes from its checkpoints.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,8 +26,11 @@ from tremorlens.sources import results, sinks, wire
 from tremorlens.streaming import state
 
 LATENESS = "1 second"
-# How long a re-read copy of a record may trail the newest arrival.
-COPY_DELAY = "10 minutes"
+# How far behind the newest arrival a record may arrive and still be put in its
+# place among the others of its stagger window's key.
+ARRIVAL_WAIT = "10 seconds"
+# Files of peaks that the warning stage takes at once, so that a backfill is read in parts.
+PEAK_FILES = 1000
 TRIGGER = "1 second"
 
 
@@ -57,10 +61,16 @@ class Run:
         return total
 
 
-def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None,
-                fmt: str = "parquet") -> DataFrame:
-    """A streaming DataFrame over files arriving in ``path``, oldest first."""
+def read_stream(spark: SparkSession, path: str | DataFrame, schema,
+                max_files_per_trigger: int | None = None, fmt: str = "parquet") -> DataFrame:
+    """A streaming DataFrame over files arriving in ``path``, oldest first.
+
+    A job's source may also be a streaming DataFrame, say from a message
+    broker; it is used as it is and needs the columns of ``schema``.
+    """
     use_utc(spark)
+    if isinstance(path, DataFrame):
+        return path
     reader = spark.readStream.schema(schema).format(fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -95,13 +105,18 @@ def _run(queries: list[StreamingQuery], available_now: bool) -> Run:
 
 # --- stream stages -----------------------------------------------------------------
 
-def unique_records(df: DataFrame, time_col: str, delay: str = COPY_DELAY) -> DataFrame:
-    """Drop re-read copies (same ``seq_no``) with state bounded by ``delay``.
+def _start_unique(df: DataFrame, path: str, checkpoint: str, name: str,
+                  available_now: bool) -> StreamingQuery:
+    """Append records to ``path``, each ``seq_no`` once, however late it or a copy arrives.
 
-    Records arrive in ``time_col`` order and a copy carries its original's
-    time, so only copies ever fall behind the watermark.
+    The table is partitioned by hour of arrival. A copy carries its original's
+    arrival time, so a batch is compared with the hours it touches only.
     """
-    return df.withWatermark(time_col, delay).dropDuplicatesWithinWatermark(["seq_no"])
+    hour = F.date_format("arrival_time", "yyyyMMddHH").alias("hour")
+
+    def store(batch: DataFrame, _id: int) -> None:
+        sinks.append_new(batch.dropDuplicates(["seq_no"]), path, id_col="seq_no", partition_by="hour")
+    return _start_batches(df.select("*", hour), store, checkpoint, name, available_now)
 
 
 def peaks_stream(records: DataFrame, lateness: str = LATENESS) -> DataFrame:
@@ -150,10 +165,9 @@ def decode_stream(spark: SparkSession, source: str, out: str, available_now: boo
     """Raw input records -> typed rows (``out/decoded``) and rejects (``out/quarantine``)."""
     msgs = read_stream(spark, source, schemas.WIRE_MESSAGES, max_files_per_trigger)
     good, bad = wire.decode_wire(msgs)
-    q1 = _start(unique_records(good, "arrival_time"), f"{out}/decoded", f"{out}/_ck/decoded",
-                "decoded", available_now)
-    q2 = _start(unique_records(bad, "arrival_time"), f"{out}/quarantine",
-                f"{out}/_ck/quarantine", "quarantine", available_now)
+    q1 = _start_unique(good, f"{out}/decoded", f"{out}/_ck/decoded", "decoded", available_now)
+    q2 = _start_unique(bad, f"{out}/quarantine", f"{out}/_ck/quarantine", "quarantine",
+                       available_now)
     return _run([q1, q2], available_now)
 
 
@@ -162,10 +176,10 @@ def ingest_audit_stream(spark: SparkSession, source: str, out: str, available_no
     """Raw input records -> audit rows (``out/audit``) of every decodable record."""
     msgs = read_stream(spark, source, schemas.WIRE_MESSAGES, max_files_per_trigger)
     good, _ = wire.decode_wire(msgs)
-    audit = unique_records(good, "arrival_time").select(
+    audit = good.select(
         "seq_no", "arrival_time", "shard_id", "device_id",
         sample_timestamp("sample_t").alias("sample_tt"))
-    return _run([_start(audit, f"{out}/audit", f"{out}/_ck/audit", "audit", available_now)],
+    return _run([_start_unique(audit, f"{out}/audit", f"{out}/_ck/audit", "audit", available_now)],
                 available_now)
 
 
@@ -187,7 +201,7 @@ def stagger_job(spark: SparkSession, source: str, out: str, available_now: bool
         F.floor(F.unix_millis(sample_timestamp("sample_t")) / F.lit(1000)).alias("_sec"),
         F.sqrt(F.when(finite("y"), F.col("y")) ** 2 + F.when(finite("z"), F.col("z")) ** 2)
         .alias("acceleration"))
-    kept = kept.where(F.col("_sec").isNotNull()).withWatermark("ingest_time", "0 seconds")
+    kept = kept.where(F.col("_sec").isNotNull()).withWatermark("ingest_time", ARRIVAL_WAIT)
     windows = state.stream_stagger_windows(kept, range_seconds)
     return _run([_start(windows, f"{out}/windows", f"{out}/_ck/windows", "stagger",
                         available_now)], available_now)
@@ -206,8 +220,8 @@ def detect_job(spark: SparkSession, source: str, out: str, available_now: bool =
     msgs = read_stream(spark, source, schemas.WIRE_MESSAGES, max_files_per_trigger)
     good, bad = wire.decode_wire(msgs)
     queries = [
-        _start(unique_records(bad, "arrival_time"), f"{out}/quarantine",
-               f"{out}/_ck/quarantine", "quarantine", available_now),
+        _start_unique(bad, f"{out}/quarantine", f"{out}/_ck/quarantine", "quarantine",
+                      available_now),
         _start(_peak_json_columns(peaks_stream(good, lateness)), f"{out}/peaks-out",
                f"{out}/_ck/peaks", "peaks", available_now, fmt="json", **_JSON_SINK),
     ]
@@ -217,7 +231,7 @@ def detect_job(spark: SparkSession, source: str, out: str, available_now: bool =
         # The peaks sink creates its folder when it starts; the warning
         # stage reads that folder, so it starts once the sink is up.
         queries[1].processAllAvailable()
-    peaks = read_stream(spark, f"{out}/peaks-out", PEAKS_JSON, fmt="json").select(
+    peaks = read_stream(spark, f"{out}/peaks-out", PEAKS_JSON, PEAK_FILES, fmt="json").select(
         F.col("DEVICE_ID").alias("device_id"),
         F.col("PEAK_ACCELERATION").alias("peak_acceleration"),
         parse_time("ACCELERATION_TIME").alias("acceleration_time"))
@@ -317,8 +331,14 @@ def consume_job(spark: SparkSession, source: str, out: str, available_now: bool
     ``start`` is 'earliest' (every record) or an arrival time standing for
     the moment the job starts: records that arrived before it are skipped.
     After the first run the checkpoint, not ``start``, decides where reading
-    resumes.
+    resumes: the position of the first start is kept and used ever after.
     """
+    position = f"{out}/start"
+    first = sinks.read_if_exists(spark, position)
+    if first is None:
+        spark.createDataFrame([(start and str(start),)], "start string").write.parquet(position)
+    else:
+        start = first.first()["start"]
     msgs = _result_records(spark, source, max_files_per_trigger, start)
     tables = f"{out}/tables"
     q = _start_batches(msgs, lambda b, _id: store_batch(b, tables), f"{out}/_ck/consume",
@@ -350,16 +370,20 @@ def alert_batch(batch: DataFrame, devices: DataFrame, recipients: DataFrame, out
     sinks.append_new(rows, outbox)
 
 
-def alert_job(spark: SparkSession, source: str, devices: DataFrame, subscribers: DataFrame,
+def alert_job(spark: SparkSession, source: str, devices: Callable[[], DataFrame],
+              subscribers: DataFrame,
               out: str, available_now: bool = True,
               max_files_per_trigger: int | None = None) -> Run:
     """Warnings stream -> first alert per device -> located messages to every
-    recipient, appended once each to ``out/outbox``."""
+    recipient, appended once each to ``out/outbox``.
+
+    ``devices`` is called for every batch, so that it sees the registry as it is then.
+    """
     msgs = _result_records(spark, source, max_files_per_trigger)
     first = state.stream_first_alerts(_warning_records(msgs))
     recipients = alerts.subscriber_endpoints(subscribers)
     outbox = f"{out}/outbox"
-    q = _start_batches(first, lambda b, _id: alert_batch(b, devices, recipients, outbox),
+    q = _start_batches(first, lambda b, _id: alert_batch(b, devices(), recipients, outbox),
                        f"{out}/_ck/alerts", "alert", available_now)
     return _run([q], available_now)
 
