@@ -246,3 +246,40 @@ def test_two_continuous_jobs_share_a_session(spark):
             run.stop()
     assert jobs.read_stored(spark, f"{work}/a").count() == 2
     assert spark.read.parquet(f"{work}/b/alerts").count() == 2
+
+
+def test_a_shard_delayed_by_half_an_hour_loses_no_record(spark):
+    def record(seq, minute):
+        return (seq, f"s{seq % 2}", "1", BASE + dt.timedelta(minutes=minute),
+                bytearray(b'{"device_id":"1","sample_t":1578199140}'))
+    work = tempfile.mkdtemp()
+    _write_batches(spark, [[record(1, 0)], [record(2, 90), record(2, 90)], [record(3, 60), record(2, 90)],
+                           [record(1, 0), record(4, 91)]], WIRE_MESSAGES, f"{work}/src")
+    jobs.ingest_audit_stream(spark, f"{work}/src", f"{work}/out", max_files_per_trigger=1)
+    assert sorted(r.seq_no for r in spark.read.parquet(f"{work}/out/audit").collect()) == [1, 2, 3, 4]
+
+
+def test_a_restart_with_a_later_start_position_skips_nothing(spark):
+    rows = [_peak_record(i, "1", i, 0.5, i) for i in range(1, 5)]
+    work = tempfile.mkdtemp()
+    _write_batches(spark, [rows[:2]], RESULT_MESSAGES, f"{work}/src")
+    jobs.consume_job(spark, f"{work}/src", f"{work}/out", start=str(NAIVE + dt.timedelta(seconds=2)))
+    _write_batches(spark, [rows[:2], rows[2:]], RESULT_MESSAGES, f"{work}/more")
+    shutil.copy2(f"{work}/more/batch-0001.parquet", f"{work}/src/batch-0001.parquet")
+    jobs.consume_job(spark, f"{work}/src", f"{work}/out", start=str(NAIVE + dt.timedelta(seconds=4)))
+    got = sorted(_sec(r.event_time) for r in jobs.read_stored(spark, f"{work}/out").collect())
+    assert got == [2, 3, 4]
+
+
+def test_stagger_windows_take_two_interleaved_shards(spark):
+    rows = [_reading(i, "1", 0.5, i / 10, arrival) for i, arrival in enumerate(
+        [100, 900, 300, 1200, 700, 2500, 1050, 2300], start=1)]
+    flush = _reading(99, "~", 9999.0, 0.0, 3_600_000)
+    work = tempfile.mkdtemp()
+    _write_batches(spark, [rows[:2], rows[2:4], rows[4:6], rows[6:], [flush]], READINGS, f"{work}/src")
+    jobs.stagger_job(spark, f"{work}/src", f"{work}/out", max_files_per_trigger=1)
+    got = sorted((r.window_start, r.count_accel, r.peak_acceleration)
+                 for r in spark.read.parquet(f"{work}/out/windows").collect())
+    want = sorted((r.window_start, r.count_accel, r.peak_acceleration) for r in stagger.stagger_peaks(
+        spark.createDataFrame(rows, READINGS)).collect())
+    assert got == want and sum(w[1] for w in want) == 8
