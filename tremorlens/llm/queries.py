@@ -19,6 +19,7 @@ from tremorlens.llm import (
     warc,
     wordpiece,
 )
+from tremorlens.llm.scratch import small_batches
 from tremorlens.session import run_folder
 from tremorlens.sources.tables import read_table, spread
 
@@ -29,6 +30,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
+    small_batches(spark)
     return spread(read_table(spark, folder, "documents").select("doc_id", "text", "source"))
 
 
@@ -60,6 +62,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def web_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages as WARC files, read them back and report each record."""
+    small_batches(spark)
     target = run_folder(spark, "warc")
     warc.write_archive(spread(read_table(spark, folder, "pages").select("page_id", "url", "html")), target)
     return warc.read_archive(spark, target, payloads=False).select(

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from tremorlens.llm.words import word_blocks
+from tremorlens.llm.words import kept, word_blocks
 
 # Words remembered per Python worker, about 100 MB.
 REMEMBERED = 500_000
@@ -55,9 +53,8 @@ class WordIds(dict):
         return b"".join(b"".join(map(self.__getitem__, block)) for block in word_blocks(lowered))
 
 
-@lru_cache(maxsize=1)
 def word_ids(tokenizer: str) -> WordIds:
-    return WordIds(tokenizer)
+    return kept(tokenizer, lambda: WordIds(tokenizer))
 
 
 def token_ids(text: Column, tokenizer: str, end_id: int) -> Column:

@@ -13,6 +13,7 @@ window carries the gradient.
 from __future__ import annotations
 
 import uuid
+from array import array
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tremorlens.llm.words import word_blocks
+from tremorlens.llm.words import kept, word_blocks
 
 WINDOW, STRIDE = 40, 36  # words
 HIDDEN = 8
@@ -29,7 +30,8 @@ THRESHOLD = 0.7
 SAMPLE = 1200
 SAMPLE_CHARS = 50_000
 PASSES, STEPS_PER_PASS, BATCH, RATE = 2, 60, 192, 0.03
-REMEMBERED = 500_000
+# Words remembered per Python worker, about 80 MB.
+REMEMBERED = 250_000
 STARTS = (3, 4, 5)  # characters that a word may begin with
 INPUTS = 3 + len(STARTS)
 _PRIOR = 5.0  # texts' worth of doubt about a feature
@@ -78,13 +80,18 @@ class _Words(dict):
 
     def __init__(self, evidence: dict[str, float]):
         super().__init__()
-        self.evidence, self.new = evidence, [(0.0,) * INPUTS]
+        self.evidence, self.new = evidence, array("f", (0.0,) * INPUTS)
 
     def __missing__(self, word: bytes) -> int:
-        self.new.append(_inputs(word, self.evidence))
+        self.new.extend(_inputs(word, self.evidence))
         self[word] = n = len(self) + 1
         return n
 
+    def taken(self) -> np.ndarray:
+        """The inputs of all words that are new since the last call."""
+        new, self.new = self.new, array("f")
+        return np.frombuffer(new, np.float32).reshape(-1, INPUTS)
+
     def ids(self, words: list[bytes]) -> np.ndarray:
         return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
 
@@ -133,16 +140,19 @@ class Model:
     name: str = field(default_factory=lambda: uuid.uuid4().hex)
     _words: _Words | None = field(default=None, repr=False)
     _table: np.ndarray | None = field(default=None, repr=False)  # projected inputs by number
+    _filled: int = 0
 
     def __getstate__(self):
-        return {**self.__dict__, "_words": None, "_table": None}
+        return {**self.__dict__, "_words": None, "_table": None, "_filled": 0}
 
     def scores(self, texts: list[bytes]) -> np.ndarray:
         """The score of each text, from all of its windows."""
-        if self._words is None or len(self._words) > REMEMBERED:
-            self._words, self._table = _Words(self.evidence), np.zeros((0, 6 * HIDDEN), np.float32)
         worst, queue, size = np.full(len(texts), -np.inf), [], 0
         for i, text in enumerate(texts):
+            if self._words is None or len(self._words) > REMEMBERED:
+                self._flush(queue, worst)
+                queue, size = [], 0
+                self._words, self._filled = _Words(self.evidence), 0
             carry = np.zeros(0, np.int64)
             for block in word_blocks(text):
                 ids = np.concatenate([carry, self._words.ids(block)])
@@ -164,9 +174,18 @@ class Model:
     def _flush(self, queue: list, worst: np.ndarray) -> None:
         if not queue:
             return
-        if new := self._words.new:
-            w, self._words.new = self.weights, []
-            self._table = np.concatenate([self._table, np.array(new, np.float32) @ w["x"] + w["b"]])
+        new = self._words.taken()
+        end = self._filled + len(new)
+        if self._table is None or end > len(self._table):
+            # Memory that no word has reached yet is not taken from the machine.
+            grown = np.zeros((max(2 * REMEMBERED, 2 * end), 6 * HIDDEN), np.float32)
+            if self._filled:
+                grown[:self._filled] = self._table[:self._filled]
+            self._table = grown
+        for at in range(0, len(new), 10_000):
+            part = new[at:at + 10_000]
+            self._table[self._filled:self._filled + len(part)] = part @ self.weights["x"] + self.weights["b"]
+            self._filled += len(part)
         ids = np.concatenate([w for _, w in queue])
         owner = np.repeat([i for i, _ in queue], [len(w) for _, w in queue])
         for at in range(0, len(ids), 512):  # small enough for the processor's cache
@@ -243,9 +262,9 @@ def train(texts: list[bytes], labels: list[int], share: float | None = None,
             windows = _windows(numbers.ids(words[i]))
             ids.append(np.where(windows, windows + known, 0))
             owner += [i] * len(windows)
-        tables += numbers.new if not side else numbers.new[1:]
+        tables.append(numbers.taken()[side:])  # one row for no word is enough
         known = len(numbers)
-    table, ids, owner = np.array(tables, np.float32), np.concatenate(ids).T, np.array(owner)
+    table, ids, owner = np.concatenate(tables), np.concatenate(ids).T, np.array(owner)
     w = {"x": rng.normal(0, 0.4, (INPUTS, 6 * HIDDEN)), "b": np.zeros(6 * HIDDEN),
          "u0": rng.normal(0, 0.3, (HIDDEN, 3 * HIDDEN)), "u1": rng.normal(0, 0.3, (HIDDEN, 3 * HIDDEN)),
          "attend": rng.normal(0, 0.3, 2 * HIDDEN), "out": rng.normal(0, 0.3, 2 * HIDDEN),
@@ -310,24 +329,15 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
                  counts[1] / (counts[0] + counts[1]))
 
 
-_in_use: dict[str, Model] = {}
-
-
-def _remembered(model: Model) -> Model:
-    """The copy of ``model`` that this process used last, with the words it has met."""
-    if model.name not in _in_use:
-        _in_use.clear()
-        _in_use[model.name] = model
-    return _in_use[model.name]
-
-
 def score(text: Column, model: Model | None) -> Column:
     """Score of a text column, 0 to 1; null counts as empty. Without a model, 0."""
     if model is None:
         return F.lit(0.0)
 
     def of(texts: pa.Array) -> pa.Array:
-        return pa.array(_remembered(model).scores([t.as_py() or b"" for t in texts.cast(pa.binary())]), pa.float64())
+        # The copy of the model that this process used last has met many words already.
+        known = kept(model.name, lambda: model)
+        return pa.array(known.scores([t.as_py() or b"" for t in texts.cast(pa.binary())]), pa.float64())
     return F.arrow_udf(of, "double")(text)
 
 

@@ -9,7 +9,6 @@ built (Song et al., "Fast WordPiece Tokenization").
 from __future__ import annotations
 
 from collections import deque
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tremorlens.llm.words import word_blocks
+from tremorlens.llm.words import kept, word_blocks
 
 WORD_START = "▁"
 REMEMBERED = 500_000
@@ -90,9 +89,8 @@ class PieceCounts(dict):
         return n
 
 
-@lru_cache(maxsize=1)
 def piece_counts(vocabulary: tuple[str, ...]) -> PieceCounts:
-    return PieceCounts(vocabulary)
+    return kept(vocabulary, lambda: PieceCounts(vocabulary))
 
 
 def count_tokens(docs: DataFrame, vocabulary: tuple[str, ...], key: str = "doc_id",
