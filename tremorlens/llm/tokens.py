@@ -10,8 +10,8 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from tremorlens.llm.words import kept, word_blocks
 
-# Words remembered per Python worker, about 100 MB.
-REMEMBERED = 500_000
+# Words remembered per Python worker, about 50 MB.
+REMEMBERED = 250_000
 _LATIN_LETTERS = [c for c in map(chr, range(256)) if c.isalpha()]
 
 
