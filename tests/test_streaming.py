@@ -15,7 +15,7 @@ import time
 
 from pyspark.sql import functions as F
 
-from tremorlens.operators import stagger
+from tremorlens.operators import late, stagger
 from tremorlens.schemas import READINGS, RESULT_MESSAGES, WIRE_MESSAGES
 from tremorlens.streaming import jobs
 
@@ -55,7 +55,7 @@ def test_stream_peaks_wait_then_emit_once(spark):
     b3 = [_reading(6, "001", 0.2, 2.0, 3600),  # its second ended long before 3.5 s: late
           _reading(7, "001", 2.9, 0.5, 3700), _reading(8, "001", 9.0, 0.0, 9000)]
     _write_batches(spark, [b1, b2, b3], READINGS, f"{work}/src")
-    run = jobs.peaks_job(spark, f"{work}/src", f"{work}/out", max_files_per_trigger=1)
+    jobs.peaks_job(spark, f"{work}/src", f"{work}/out", max_files_per_trigger=1)
     got = sorted((r.device_id, _sec(r.acceleration_time), r.count_accel, r.peak_acceleration)
                  for r in spark.read.parquet(f"{work}/out/peaks").collect())
     # Each second is emitted once; the late record may count or be dropped,
@@ -64,7 +64,21 @@ def test_stream_peaks_wait_then_emit_once(spark):
     assert got[1:] == [("001", 1, 1, 1.0), ("001", 2, 1, 0.5), ("001", 3, 1, 0.5),
                        ("002", 0, 1, 0.25)]
     assert got[0] in (("001", 0, 2, 0.75), ("001", 0, 3, 2.0))
-    assert run.dropped_late() == 3 - got[0][2]
+    dropped = late.dropped_records(spark.read.parquet(f"{work}/src"),
+                                   spark.read.parquet(f"{work}/out/peaks")).collect()
+    assert sum(r.dropped for r in dropped) == 3 - got[0][2]
+
+
+def test_late_records_are_counted_one_by_one(spark):
+    work = tempfile.mkdtemp()
+    late_ones = [_reading(10 + i, "001", 0.1 * i, 2.0, 9100 + i) for i in range(5)]
+    _write_batches(spark, [[_reading(1, "001", 0.5, 0.5, 500), _reading(2, "002", 9.0, 0.5, 9000)],
+                           [_reading(3, "002", 9.5, 0.5, 9050)], late_ones + late_ones[:1]],
+                   READINGS, f"{work}/src")
+    jobs.peaks_job(spark, f"{work}/src", f"{work}/out", max_files_per_trigger=1)
+    dropped = late.dropped_records(spark.read.parquet(f"{work}/src"),
+                                   spark.read.parquet(f"{work}/out/peaks")).collect()
+    assert [(r.device_id, _sec(r.acceleration_time), r.dropped) for r in dropped] == [("001", 0, 5)]
 
 
 def _peak_record(seq, device, second, value, arrival):
@@ -95,6 +109,17 @@ def test_stream_warnings_survive_restarts(spark):
     assert got == [("001", s, 0.625) for s in range(5)] + [("005", 4, 0.5)]
 
 
+def test_a_repeated_peak_counts_at_its_earliest_copy(spark):
+    records = [_peak_record(s, "001", s, v, 10 * s) for s, v in enumerate(
+        [0.25, 0.75, 0.75, 0.75, 0.75, 0.75, 0.75], start=1)]
+    again = _peak_record(50, "001", 1, 0.25, 45)  # read before the copy that arrived first
+    work = tempfile.mkdtemp()
+    _write_batches(spark, [[again] + records], RESULT_MESSAGES, f"{work}/src")
+    jobs.rolling_warnings_job(spark, f"{work}/src", f"{work}/out")
+    warned = spark.read.parquet(f"{work}/out/warnings").collect()
+    assert sorted(_sec(r.warning_time) for r in warned) == [5, 6, 7]
+
+
 def test_first_alerts_once_across_restarts(spark):
     def warning(seq, device, second, arrival):
         data = json.dumps({"DEVICE_ID": device, "WARNING_ACCELERATION": 0.5,
@@ -283,3 +308,27 @@ def test_stagger_windows_take_two_interleaved_shards(spark):
     want = sorted((r.window_start, r.count_accel, r.peak_acceleration) for r in stagger.stagger_peaks(
         spark.createDataFrame(rows, READINGS)).collect())
     assert got == want and sum(w[1] for w in want) == 8
+
+
+def test_stagger_warnings_equal_batch_across_a_restart(spark):
+    rows, seq = [], 0
+    for s in range(12):
+        for device, y in (("1", 0.75 if s % 7 else 0.25), ("2", 0.625)):
+            for k in range(2):
+                seq += 1
+                # Every fifth record is delayed by 2.5 s and opens a window of its own.
+                arrival = 1000 * s + 400 * k + seq + (2500 if seq % 5 == 0 else 0)
+                rows.append(_reading(seq, device, s + k / 2, y, arrival))
+    rows.sort(key=lambda r: r[2])
+    flush = _reading(999, "~", 9999.0, 0.0, 3_600_000)
+    work = tempfile.mkdtemp()
+    _write_batches(spark, [rows[:9], rows[9:20]], READINGS, f"{work}/src")
+    jobs.stagger_warnings_job(spark, f"{work}/src", f"{work}/out", max_files_per_trigger=1)
+    _write_batches(spark, [rows[20:31], rows[31:], [flush]], READINGS, f"{work}/more")
+    for f in sorted(os.listdir(f"{work}/more")):
+        shutil.copy2(os.path.join(f"{work}/more", f), os.path.join(f"{work}/src", "x" + f))
+    jobs.stagger_warnings_job(spark, f"{work}/src", f"{work}/out", max_files_per_trigger=1)
+    columns = ["device_id", "warning_acceleration", "warning_time", "window_start"]
+    got = spark.read.parquet(f"{work}/out/warnings").select(*columns).collect()
+    want = stagger.stagger_warnings(spark.createDataFrame(rows, READINGS)).select(*columns).collect()
+    assert sorted(got) == sorted(want) and len(want) > 20

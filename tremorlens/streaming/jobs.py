@@ -32,6 +32,8 @@ ARRIVAL_WAIT = "10 seconds"
 # Files of peaks that the warning stage takes at once, so that a backfill is read in parts.
 PEAK_FILES = 1000
 TRIGGER = "1 second"
+WINDOWS = ("device_id STRING, _sec BIGINT, window_start TIMESTAMP, count_accel INT, "
+           "peak_acceleration DOUBLE")
 
 
 @dataclass
@@ -49,17 +51,6 @@ class Run:
         for q in self.queries:
             q.stop()
 
-    def dropped_late(self) -> int:
-        """Input rows dropped by a watermark, summed over all progress reports."""
-        total = 0
-        for q in self.queries:
-            for p in q.recentProgress:
-                for op in p.get("stateOperators", []) if isinstance(p, dict) else p.stateOperators:
-                    n = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) \
-                        else op.numRowsDroppedByWatermark
-                    total += n or 0
-        return total
-
 
 def read_stream(spark: SparkSession, path: str | DataFrame, schema,
                 max_files_per_trigger: int | None = None, fmt: str = "parquet") -> DataFrame:
@@ -192,9 +183,8 @@ def peaks_job(spark: SparkSession, source: str, out: str, available_now: bool =
                 available_now)
 
 
-def stagger_job(spark: SparkSession, source: str, out: str, available_now: bool = True,
-                max_files_per_trigger: int | None = None, range_seconds: float = 1.0) -> Run:
-    """Readings -> stagger windows (``out/windows``), closed by arrival time."""
+def _stagger_query(spark: SparkSession, source: str, out: str, available_now: bool,
+                   max_files_per_trigger: int | None, range_seconds: float) -> StreamingQuery:
     readings = read_stream(spark, source, schemas.READINGS, max_files_per_trigger)
     kept = readings.where(F.col("device_id").isNotNull() & finite("sample_t")).select(
         "device_id", "seq_no", "ingest_time",
@@ -202,9 +192,45 @@ def stagger_job(spark: SparkSession, source: str, out: str, available_now: bool
         F.sqrt(F.when(finite("y"), F.col("y")) ** 2 + F.when(finite("z"), F.col("z")) ** 2)
         .alias("acceleration"))
     kept = kept.where(F.col("_sec").isNotNull()).withWatermark("ingest_time", ARRIVAL_WAIT)
-    windows = state.stream_stagger_windows(kept, range_seconds)
-    return _run([_start(windows, f"{out}/windows", f"{out}/_ck/windows", "stagger",
-                        available_now)], available_now)
+    # One file per device and batch, so that a reader never gets a batch's windows in part.
+    windows = state.stream_stagger_windows(kept, range_seconds).repartition("device_id")
+    return _start(windows, f"{out}/windows", f"{out}/_ck/windows", "stagger", available_now)
+
+
+def stagger_job(spark: SparkSession, source: str, out: str, available_now: bool = True,
+                max_files_per_trigger: int | None = None, range_seconds: float = 1.0) -> Run:
+    """Readings -> stagger windows (``out/windows``), closed by arrival time."""
+    return _run([_stagger_query(spark, source, out, available_now, max_files_per_trigger,
+                                range_seconds)], available_now)
+
+
+def _finish_or_catch_up(queries: list[StreamingQuery], last: StreamingQuery,
+                        available_now: bool) -> None:
+    """Wait until ``last`` has created the folder that the next stage reads."""
+    if available_now:
+        Run(queries).wait()
+    else:
+        last.processAllAvailable()
+
+
+def stagger_warnings_job(spark: SparkSession, source: str, out: str, available_now: bool = True,
+                         max_files_per_trigger: int | None = None,
+                         range_seconds: float = 1.0) -> Run:
+    """Readings -> stagger windows -> warnings (``out/warnings``), in window-opening order.
+
+    Open windows and each device's last peaks are kept in the checkpoints, so a
+    restart neither loses nor repeats a warning.
+    """
+    first = _stagger_query(spark, source, out, available_now, max_files_per_trigger, range_seconds)
+    _finish_or_catch_up([first], first, available_now)
+    windows = read_stream(spark, f"{out}/windows", WINDOWS, PEAK_FILES).select(
+        "device_id", "peak_acceleration", "window_start",
+        F.timestamp_seconds("_sec").alias("acceleration_time"))
+    warns = state.stream_rolling_warnings(windows, ["window_start", "acceleration_time"],
+                                          kept=("window_start",))
+    second = _start(warns, f"{out}/warnings", f"{out}/_ck/warnings", "stagger-warnings",
+                    available_now)
+    return _run([first, second], available_now)
 
 
 def detect_job(spark: SparkSession, source: str, out: str, available_now: bool = True,
@@ -222,15 +248,12 @@ def detect_job(spark: SparkSession, source: str, out: str, available_now: bool =
     queries = [
         _start_unique(bad, f"{out}/quarantine", f"{out}/_ck/quarantine", "quarantine",
                       available_now),
-        _start(_peak_json_columns(peaks_stream(good, lateness)), f"{out}/peaks-out",
-               f"{out}/_ck/peaks", "peaks", available_now, fmt="json", **_JSON_SINK),
+        # One file per device and batch, so that the warning stage never gets a batch's peaks in part.
+        _start(_peak_json_columns(peaks_stream(good, lateness)).repartition("DEVICE_ID"),
+               f"{out}/peaks-out", f"{out}/_ck/peaks", "peaks", available_now, fmt="json",
+               **_JSON_SINK),
     ]
-    if available_now:
-        Run(queries).wait()
-    else:
-        # The peaks sink creates its folder when it starts; the warning
-        # stage reads that folder, so it starts once the sink is up.
-        queries[1].processAllAvailable()
+    _finish_or_catch_up(queries, queries[1], available_now)
     peaks = read_stream(spark, f"{out}/peaks-out", PEAKS_JSON, PEAK_FILES, fmt="json").select(
         F.col("DEVICE_ID").alias("device_id"),
         F.col("PEAK_ACCELERATION").alias("peak_acceleration"),
@@ -242,6 +265,15 @@ def detect_job(spark: SparkSession, source: str, out: str, available_now: bool =
     return _run(queries, available_now)
 
 
+def read_json_peaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of a peaks stream folder written by ``detect_job``."""
+    use_utc(spark)
+    return spark.read.schema(PEAKS_JSON).json(folder).select(
+        F.col("DEVICE_ID").alias("device_id"), F.col("COUNT_ACCEL").alias("count_accel"),
+        F.col("PEAK_ACCELERATION").alias("peak_acceleration"),
+        parse_time("ACCELERATION_TIME").alias("acceleration_time"))
+
+
 def read_json_warnings(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of a warnings stream folder written by ``detect_job``."""
     use_utc(spark)
@@ -260,18 +292,24 @@ def _result_records(spark: SparkSession, source: str, max_files_per_trigger, sta
 
 def rolling_warnings_job(spark: SparkSession, source: str, out: str, available_now: bool = True,
                          max_files_per_trigger: int | None = None) -> Run:
-    """Stored peaks stream -> warnings (``out/warnings``), frames in arrival order.
+    """Stored peaks stream -> distinct peaks -> warnings (``out/warnings``), frames in arrival order.
 
-    Equal decoded peaks are one peak; the state store remembers them.
+    Equal decoded peaks are one peak, which arrives with its earliest copy.
     """
     msgs = _result_records(spark, source, max_files_per_trigger)
     good, _ = results.decode_results(msgs.where(F.col("stream_name") == "peaks-out"))
-    peaks = good.dropDuplicates(["device_id", "count_accel", "acceleration", "event_time"])
-    peaks = peaks.select("device_id", F.col("acceleration").alias("peak_acceleration"),
-                         F.col("event_time").alias("acceleration_time"), "arrival_time", "seq_no")
+    values = ["device_id", "count_accel", "acceleration", "event_time"]
+    once = state.stream_earliest_copies(good.select(*values, "arrival_time", "seq_no"), values,
+                                        "event_time")
+    once = once.select("device_id", F.col("acceleration").alias("peak_acceleration"),
+                       F.col("event_time").alias("acceleration_time"), "arrival_time", "seq_no")
+    first = _start(once.repartition("device_id"), f"{out}/peaks", f"{out}/_ck/peaks",
+                   "distinct-peaks", available_now)
+    _finish_or_catch_up([first], first, available_now)
+    peaks = read_stream(spark, f"{out}/peaks", once.schema, PEAK_FILES)
     warns = state.stream_rolling_warnings(peaks, ["arrival_time", "seq_no"])
-    return _run([_start(warns, f"{out}/warnings", f"{out}/_ck/warnings", "warnings",
-                        available_now)], available_now)
+    second = _start(warns, f"{out}/warnings", f"{out}/_ck/warnings", "warnings", available_now)
+    return _run([first, second], available_now)
 
 
 def _warning_records(msgs: DataFrame) -> DataFrame:
@@ -389,5 +427,6 @@ def alert_job(spark: SparkSession, source: str, devices: Callable[[], DataFrame]
 
 
 __all__ = ["Run", "alert_job", "consume_job", "decode_stream", "detect_job", "first_alerts_job",
-           "ingest_audit_stream", "peaks_job", "read_json_warnings", "read_stored",
-           "read_stream", "rolling_warnings_job", "stagger_job", "store_batch"]
+           "ingest_audit_stream", "peaks_job", "read_json_peaks", "read_json_warnings", "read_stored",
+           "read_stream", "rolling_warnings_job", "stagger_job", "stagger_warnings_job",
+           "store_batch"]
