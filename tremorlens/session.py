@@ -47,7 +47,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs keep checkpoints, stored tables and quarantine output below it, so
     they survive the loss of any executor. Without it, the warehouse folder
-    is used; a job never falls back to a machine-local folder.
+    is used. Spark's default warehouse is a local folder, so a cluster must set
+    one of the two to shared storage.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
