@@ -1,8 +1,10 @@
 """Linking tool calls with their results in chat transcripts.
 
-Calls and results meet by a hash join on conversation and call id. A call may
-name an earlier call whose result it uses; its place is the length of that
-chain, found by pointer doubling, so calls sort after what they depend on.
+Chats may use a call id again, so calls and what refers to them are put in one
+order by conversation, id and turn, and meet through the number of calls before
+them. A call may name an earlier call whose result it uses; its place is the
+length of that chain, found by pointer doubling, so calls sort after what they
+depend on.
 Arguments are checked against the tool's schema, and call and result leave as
 one canonical JSON text: sorted keys, no spaces, no escapes beyond need.
 """
@@ -81,23 +83,46 @@ def _serialised(call_id: str | None, tool: str | None, arguments: str | None, re
     return text, schema_error(value, schemas[tool])
 
 
-def _depths(calls: DataFrame) -> DataFrame:
-    """``conv_id, call_id, depth``: how many calls must come first; null within or after a cycle."""
-    keys = calls.groupBy("conv_id", "call_id").agg(F.min("after").alias("after"))
-    known = keys.select("conv_id", F.col("call_id").alias("after"), F.lit(True).alias("known"))
-    at = stored(keys.join(known, ["conv_id", "after"], "left").select(
-        "conv_id", "call_id", F.when(F.col("known"), F.col("after")).alias("up"),
-        F.when(F.col("known"), 1).otherwise(0).cast("long").alias("depth")), "depths")
+# Order of the marks that share a conversation, an id and a turn. A call that names its own id means an earlier call.
+_OWN_ID, _CALL, _AFTER, _RESULT = range(4)
+_ID = ["conv_id", "call_id"]
+
+
+def _marks(calls: DataFrame, results: DataFrame) -> DataFrame:
+    """Calls, mentions of calls and results by the id they bear, with ``before``: the calls ahead of each."""
+    after = calls.where("after IS NOT NULL").select(
+        "conv_id", F.col("after").alias("call_id"), "turn",
+        F.when(F.col("after") == F.col("call_id"), _OWN_ID).otherwise(_AFTER).alias("kind"),
+        F.col("row").alias("tie"), "row")
+    answers = results.where("conv_id IS NOT NULL AND call_id IS NOT NULL AND turn IS NOT NULL").select(
+        *_ID, "turn", F.lit(_RESULT).alias("kind"), F.xxhash64("result").alias("tie"), "result")
+    marks = (calls.select(*_ID, "turn", F.lit(_CALL).alias("kind"),
+                          F.xxhash64("tool", "arguments", "after").alias("tie"), "row")
+             .unionByName(after).unionByName(answers, allowMissingColumns=True)
+             .withColumn("one", (F.col("kind") == _CALL).cast("long")))
+    order = [F.col(c) for c in (*_ID, "turn", "kind", "tie")]
+    return stored(running_totals(marks, order, {"before": "one"}), "marks")
+
+
+def _depths(own: DataFrame, marks: DataFrame) -> DataFrame:
+    """``row, depth``: how many calls must come first; null within or after a cycle."""
+    named = marks.where(F.col("kind").isin(_OWN_ID, _AFTER)).select(
+        *_ID, F.col("row").alias("of"), "before", (F.col("before") - 1).alias("last"))
+    last = own.select(*_ID, F.col("number").alias("last"), F.col("row").alias("earlier"))
+    following = own.select(*_ID, F.col("number").alias("before"), F.col("row").alias("later"))
+    ups = (named.join(last, [*_ID, "last"], "left").join(following, [*_ID, "before"], "left")
+           .select(F.col("of").alias("row"), F.coalesce("earlier", "later").alias("up")))
+    at = stored(own.select("row").join(ups, "row", "left").select(
+        "row", "up", F.col("up").isNotNull().cast("long").alias("depth")), "depths")
     left, longest = at.where("up IS NOT NULL").count(), 1
     total = left
     while left and longest <= total:  # a chain without a cycle is at most as long as all links
-        above = at.select("conv_id", F.col("call_id").alias("up"), F.col("up").alias("next"),
-                          F.col("depth").alias("more"))
-        at = stored(at.join(above, ["conv_id", "up"], "left").select(
-            "conv_id", "call_id", F.col("next").alias("up"),
+        above = at.select(F.col("row").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"))
+        at = stored(at.join(above, "up", "left").select(
+            "row", F.col("next").alias("up"),
             (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")), "depths")
         left, longest = at.where("up IS NOT NULL").count(), 2 * longest
-    return at.select("conv_id", "call_id", F.when(F.col("up").isNull(), F.col("depth")).alias("depth"))
+    return at.select("row", F.when(F.col("up").isNull(), F.col("depth")).alias("depth"))
 
 
 def link_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict]) -> DataFrame:
@@ -109,28 +134,33 @@ def link_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict]) -
 
     Returns ``conv_id, call_id, turn, result_turn, depth, position, error, json``.
     ``position`` counts a conversation's calls from 0 by depth, then turn, then
-    id. Of several results the first at or after the call's turn counts; a call
-    without one has a null result and error ``no result``. Of calls that share an
-    id the first counts. Calls without an id can't be linked and keep error ``no
-    id``. A call in a dependency cycle, or behind one, has error ``cycle`` and
-    sorts last. An unknown ``after`` is no dependency.
+    id. Every call gives one row. Its result is the first at or after its turn and
+    before the next call with its id; a call without one has a null result and error
+    ``no result``. Of calls that share id and turn one takes the result, the same on
+    every run; the others have error ``repeated id`` unless their arguments have one.
+    ``after`` means the latest call with that id up to the call's turn, or else the
+    next one. Calls without an id can't be linked and keep error ``no id``. A call in
+    a dependency cycle, or behind one, has error ``cycle`` and sorts last. An unknown
+    ``after`` is no dependency.
     """
     calls = calls.select("conv_id", "turn", "call_id", "tool", "arguments", "after")
-    named = calls.where("conv_id IS NOT NULL AND call_id IS NOT NULL")
-    first = (named.groupBy("conv_id", "call_id")
-             .agg(F.min(F.struct("turn", "tool", "arguments", "after")).alias("c"))
-             .select("conv_id", "call_id", "c.*"))
-    own = stored(first, "calls")
-    answers = (own.select("conv_id", "call_id", F.col("turn").alias("asked"))
-               .join(results.select("conv_id", "call_id", "turn", "result"), ["conv_id", "call_id"])
-               .where("turn >= asked").groupBy("conv_id", "call_id")
-               .agg(F.min(F.struct("turn", "result")).alias("answer")))
-    linked = (own.join(answers, ["conv_id", "call_id"], "left")
-              .join(_depths(own), ["conv_id", "call_id"], "left"))
+    named = stored(calls.where("conv_id IS NOT NULL AND call_id IS NOT NULL")
+                   .withColumn("row", F.monotonically_increasing_id()), "calls")
+    marks = _marks(named, results)
+    own = marks.where(F.col("kind") == _CALL).select(*_ID, "turn", "row", F.col("before").alias("number"))
+    answers = (marks.where(F.col("kind") == _RESULT)
+               .select(*_ID, F.col("turn").alias("answered"), "result", (F.col("before") - 1).alias("number"))
+               .join(own.where("turn IS NOT NULL"), [*_ID, "number"])
+               .groupBy("row").agg(F.min(F.struct(F.col("answered").alias("turn"), "result")).alias("answer")))
+    # The last call of a turn takes the result; one that another follows in the same turn is a repeat.
+    follower = own.select(*_ID, "turn", (F.col("number") - 1).alias("number"), F.lit(True).alias("repeated"))
+    repeats = own.join(follower, [*_ID, "turn", "number"]).select("row", "repeated")
+    linked = (named.join(answers, "row", "left").join(_depths(own, marks), "row", "left")
+              .join(repeats, "row", "left").drop("row"))
     unnamed = calls.where("conv_id IS NULL OR call_id IS NULL").select(
         "conv_id", "call_id", "turn", "tool", "arguments", "after",
         F.lit(None).cast(answers.schema["answer"].dataType).alias("answer"),
-        F.lit(0).cast("long").alias("depth"))
+        F.lit(0).cast("long").alias("depth"), F.lit(None).cast("boolean").alias("repeated"))
     text = canonical(schemas)
 
     def serialise(ids: pa.Array, tools: pa.Array, arguments: pa.Array, answers: pa.Array) -> pa.Array:
@@ -143,6 +173,7 @@ def link_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict]) -
     error = (F.when(F.col("conv_id").isNull() | F.col("call_id").isNull(), "no id")
              .when(F.col("depth").isNull(), "cycle")
              .when(F.col("made.error").isNotNull(), F.col("made.error"))
+             .when(F.col("repeated"), "repeated id")
              .when(F.col("answer").isNull(), "no result"))
     found = linked.unionByName(unnamed).withColumn("made", made).select(
         "conv_id", "call_id", "turn", F.col("answer.turn").alias("result_turn"), "depth",
@@ -153,7 +184,7 @@ def link_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict]) -
 def _numbered(found: DataFrame) -> DataFrame:
     """Number a conversation's calls, also where one conversation holds much of the table."""
     order = [F.col("conv_id").asc_nulls_last(), F.col("depth").asc_nulls_last(), F.col("turn"),
-             F.col("call_id")]
+             F.col("call_id"), F.xxhash64("json", "error")]
     rows = running_totals(found.withColumn("one", F.lit(1)), order, {"position": "one"})
     starts = rows.groupBy("conv_id").agg(F.min("position").alias("start"))
     return (rows.join(starts.withColumnRenamed("conv_id", "of"), F.col("conv_id").eqNullSafe(F.col("of")))
