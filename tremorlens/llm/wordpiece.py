@@ -20,23 +20,30 @@ from tremorlens.llm.words import kept, word_blocks
 
 WORD_START = "▁"
 REMEMBERED = 500_000
+BYTES = frozenset(f"<0x{i:02X}>" for i in range(256))  # pieces for characters without one
 UNKNOWN = 1 << 40  # marks a word that no pieces make up, above any count
 
 
 def read_vocabulary(path: str) -> tuple[str, ...]:
-    """The text pieces of a SentencePiece model; those that begin a word start with ``▁``."""
+    """The text and byte pieces of a SentencePiece model; those that begin a word start with ``▁``."""
     model = SentencePieceProcessor(model_file=path)
     return tuple(model.id_to_piece(i) for i in range(model.vocab_size())
-                 if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i)))
+                 if not (model.is_control(i) or model.is_unknown(i)))
 
 
 class PieceCounts(dict):
-    """Word (UTF-8) to the number of its pieces; an unknown word is one piece and ``UNKNOWN``."""
+    """Word (UTF-8) to the number of its pieces; an unknown word is one piece and ``UNKNOWN``.
+
+    Where no piece begins a word, ``▁`` alone does if the vocabulary has it. With
+    all of ``BYTES`` in it, a character without a piece counts as its bytes, so no
+    word is unknown.
+    """
 
     def __init__(self, vocabulary: tuple[str, ...]):
         super().__init__()
         starts = {p[1:] for p in vocabulary if p.startswith(WORD_START) and len(p) > 1}
-        inner = {p for p in vocabulary if not p.startswith(WORD_START)}
+        self.bytes = BYTES.issubset(vocabulary)
+        inner = {p for p in vocabulary if not p.startswith(WORD_START)} - (BYTES if self.bytes else set())
         # Node 0 stands before a word, node 1 between two of its pieces.
         self.children: list[dict[str, int]] = [{}, {}]
         ends = [False, False]
@@ -51,6 +58,8 @@ class PieceCounts(dict):
                     node = self.children[node][c]
                 ends[node] = True
         self.link, self.dropped = [-1] * len(ends), [0] * len(ends)
+        if WORD_START in vocabulary or self.bytes:
+            self.link[0], self.dropped[0] = 1, 1 if WORD_START in vocabulary else len(WORD_START.encode())
         queue = deque([0, 1])
         while queue:
             parent = queue.popleft()
@@ -65,16 +74,23 @@ class PieceCounts(dict):
                     at = self.link[at]
                 if at >= 0:
                     self.link[node], self.dropped[node] = self.children[at][c], many
+                elif self.bytes:
+                    self.link[node], self.dropped[node] = 1, many + len(c.encode())
 
     def count(self, word: str) -> int:
         node = pieces = 0
         for c in word:
             while c not in self.children[node]:
                 if self.link[node] < 0:
-                    return UNKNOWN + 1
+                    break
                 pieces += self.dropped[node]
                 node = self.link[node]
-            node = self.children[node][c]
+            if c in self.children[node]:
+                node = self.children[node][c]
+            elif self.bytes and node == 1:
+                pieces += len(c.encode())
+            else:
+                return UNKNOWN + 1
         while node != 1:
             if self.link[node] < 0:
                 return UNKNOWN + 1
