@@ -35,12 +35,30 @@ REMEMBERED = 250_000
 STARTS = (3, 4, 5)  # characters that a word may begin with
 INPUTS = 3 + len(STARTS)
 _PRIOR = 5.0  # texts' worth of doubt about a feature
+PART = 64  # most characters of a word that are read as one
 _STRIP = ".,;:!?\"'()[]{}*-_<>…«»¿¡"
 
 
+def _parts(words: list[bytes]) -> list[bytes]:
+    """The words, but those longer than ``PART`` split at other white space and into half-overlapping parts.
+
+    Texts without spaces, such as Chinese ones, are read whole this way.
+    """
+    if len(max(words, key=len, default=b"")) <= PART:
+        return words
+    out = []
+    for word in words:
+        if len(word) <= PART or len(bare := word.decode().strip(_STRIP)) <= PART:
+            out.append(word)
+            continue
+        for piece in bare.split():
+            out += [piece[at:at + PART].encode() for at in range(0, max(1, len(piece) - PART // 2), PART // 2)]
+    return out
+
+
 def _spelling(word: str) -> tuple[str, list[str], list[str]]:
     """The bare word, its beginnings (of more than themselves), and its 4-grams, as feature names."""
-    word = word.lower().strip(_STRIP)[:64]
+    word = word.lower().strip(_STRIP)
     return "=" + word, ["^" + word[:n] for n in STARTS if n < len(word)], [
         word[i:i + 4] for i in range(len(word) - 3)]
 
@@ -155,7 +173,7 @@ class Model:
                 self._words, self._filled = _Words(self.evidence), 0
             carry = np.zeros(0, np.int64)
             for block in word_blocks(text):
-                ids = np.concatenate([carry, self._words.ids(block)])
+                ids = np.concatenate([carry, self._words.ids(_parts(block))])
                 whole = max(0, (len(ids) - WINDOW) // STRIDE)  # the rest may go on in the next block
                 if whole:
                     queue.append((i, np.lib.stride_tricks.sliding_window_view(ids, WINDOW)[
@@ -249,7 +267,7 @@ def train(texts: list[bytes], labels: list[int], share: float | None = None,
     if len(y) < 4 or y.min() == y.max():
         return None
     rng = np.random.default_rng(seed)
-    words = [t.split() for t in texts]
+    words = [_parts(t.split()) for t in texts]
     half = rng.permutation(len(y)) % 2
     features, names = _features([set(w) for w in words])
     tables, ids, owner, known = [], [], [], 0
