@@ -310,6 +310,22 @@ def test_stagger_windows_take_two_interleaved_shards(spark):
     assert got == want and sum(w[1] for w in want) == 8
 
 
+def test_stagger_windows_take_records_read_long_after_their_arrival(spark):
+    rows = [_reading(1, "1", 0.5, 0.25, 100), _reading(2, "1", 0.5, 0.5, 1300)]
+    later = _reading(3, "2", 60.5, 0.5, 60_000)
+    # One falls into an emitted window, one shifts the openings, one has a second of its own; one is a copy.
+    late = [_reading(4, "1", 0.5, 0.75, 900), _reading(5, "1", 0.5, 0.125, 50),
+            _reading(6, "3", 2.5, 1.0, 2600), rows[0]]
+    flush = _reading(99, "~", 9999.0, 0.0, 3_600_000)
+    work = tempfile.mkdtemp()
+    _write_batches(spark, [rows, [later], [later], late[:1], late[1:], [flush]], READINGS, f"{work}/src")
+    jobs.stagger_job(spark, f"{work}/src", f"{work}/out", max_files_per_trigger=1)
+    columns = ["device_id", "window_start", "count_accel", "peak_acceleration"]
+    got = jobs.read_windows(spark, f"{work}/out").select(*columns).collect()
+    want = stagger.stagger_peaks(spark.createDataFrame([*rows, later, *late], READINGS)).select(*columns).collect()
+    assert sorted(got) == sorted(want) and sum(w.count_accel for w in want) == 6
+
+
 def test_stagger_warnings_equal_batch_across_a_restart(spark):
     rows, seq = [], 0
     for s in range(12):

@@ -26,14 +26,14 @@ from tremorlens.sources import results, sinks, wire
 from tremorlens.streaming import state
 
 LATENESS = "1 second"
-# How far behind the newest arrival a record may arrive and still be put in its
-# place among the others of its stagger window's key.
+# How far behind the newest arrival a record may be read before its stagger window
+# is emitted; a later one corrects the window.
 ARRIVAL_WAIT = "10 seconds"
 # Files of peaks that the warning stage takes at once, so that a backfill is read in parts.
 PEAK_FILES = 1000
 TRIGGER = "1 second"
 WINDOWS = ("device_id STRING, _sec BIGINT, window_start TIMESTAMP, count_accel INT, "
-           "peak_acceleration DOUBLE")
+           "peak_acceleration DOUBLE, revision INT, replaces BOOLEAN")
 
 
 @dataclass
@@ -199,11 +199,20 @@ def _stagger_query(spark: SparkSession, source: str, out: str, available_now: bo
 
 def stagger_job(spark: SparkSession, source: str, out: str, available_now: bool = True,
                 max_files_per_trigger: int | None = None, range_seconds: float = 1.0) -> Run:
-    """Readings -> stagger windows (``out/windows``), closed by arrival time."""
+    """Readings -> stagger windows (``out/windows``), closed by arrival time.
+
+    Late records correct windows; :func:`read_windows` gives the latest ones.
+    """
     return _run([_stagger_query(spark, source, out, available_now, max_files_per_trigger,
                                 range_seconds)], available_now)
 
 
+def read_windows(spark: SparkSession, out: str) -> DataFrame:
+    """Stagger windows that a job wrote below ``out``, as last corrected."""
+    use_utc(spark)
+    return state.latest_windows(spark.read.schema(WINDOWS).parquet(f"{out}/windows"))
+
+
 def _finish_or_catch_up(queries: list[StreamingQuery], last: StreamingQuery,
                         available_now: bool) -> None:
     """Wait until ``last`` has created the folder that the next stage reads."""
@@ -219,11 +228,12 @@ def stagger_warnings_job(spark: SparkSession, source: str, out: str, available_n
     """Readings -> stagger windows -> warnings (``out/warnings``), in window-opening order.
 
     Open windows and each device's last peaks are kept in the checkpoints, so a
-    restart neither loses nor repeats a warning.
+    restart neither loses nor repeats a warning. A window that replaces an emitted
+    one doesn't change the warnings given by then.
     """
     first = _stagger_query(spark, source, out, available_now, max_files_per_trigger, range_seconds)
     _finish_or_catch_up([first], first, available_now)
-    windows = read_stream(spark, f"{out}/windows", WINDOWS, PEAK_FILES).select(
+    windows = read_stream(spark, f"{out}/windows", WINDOWS, PEAK_FILES).where("NOT replaces").select(
         "device_id", "peak_acceleration", "window_start",
         F.timestamp_seconds("_sec").alias("acceleration_time"))
     warns = state.stream_rolling_warnings(windows, ["window_start", "acceleration_time"],
@@ -428,5 +438,5 @@ def alert_job(spark: SparkSession, source: str, devices: Callable[[], DataFrame]
 
 __all__ = ["Run", "alert_job", "consume_job", "decode_stream", "detect_job", "first_alerts_job",
            "ingest_audit_stream", "peaks_job", "read_json_peaks", "read_json_warnings", "read_stored",
-           "read_stream", "rolling_warnings_job", "stagger_job", "stagger_warnings_job",
+           "read_stream", "read_windows", "rolling_warnings_job", "stagger_job", "stagger_warnings_job",
            "store_batch"]
