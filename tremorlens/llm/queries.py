@@ -15,6 +15,7 @@ from tremorlens.llm import (
     packing,
     secrets,
     simhash,
+    token_files,
     toxicity,
     warc,
     wordpiece,
@@ -75,6 +76,14 @@ def piece_counts(spark: SparkSession, folder: str, tokenizers: str | None = None
     return wordpiece.count_tokens(_documents(spark, folder), vocabulary)
 
 
+def token_archive(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Write all documents as files of token ids, read them back and report each document."""
+    tokenizer = Path(tokenizer_file("word_bpe_49k.json", tokenizers)).read_text()
+    target = run_folder(spark, "token-files")
+    token_files.write_tokens(_documents(spark, folder), target, tokenizer)
+    return token_files.read_tokens(spark, target, F.crc32).withColumnRenamed("ids", "ids_crc32")
+
+
 def edit_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: order-sensitive fingerprints of its text and an edited copy, and their likeness."""
     return order_minhash.compare_neighbours(_documents(spark, folder))
