@@ -15,6 +15,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BLANK = r"^[ \t\n\r]*$"
+STRING = r'"(?:[^"\\]|\\.)*+"'
+# Spellings of infinity that the reader takes, but no message may use.
+FOREIGN_NUMBER = "INF|[+]I"
 
 
 def object_text(text: Column) -> Column:
@@ -24,8 +27,12 @@ def object_text(text: Column) -> Column:
     firmware writes them.
     """
     mark = F.xxhash64(text).cast("string")
-    items = F.from_json(F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]")), "array<string>")
+    items = F.from_json(F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]")), "array<string>",
+                        {"allowSingleQuotes": "false"})
     whole = (F.size(items) == 2) & (F.get(items, F.lit(1)) == mark)
+    # Only the few texts that hold such letters at all are searched outside their strings.
+    foreign = text.rlike(FOREIGN_NUMBER) & F.regexp_replace(text, STRING, "").rlike(FOREIGN_NUMBER)
+    whole &= ~foreign
     return F.when(text.rlike(r"^[ \t\n\r]*\{") & whole, text)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tremorlens import schemas
-from tremorlens.functions.signal import finite, sample_timestamp
+from tremorlens.functions.signal import acceleration, epoch_second, finite, sample_timestamp
 from tremorlens.operators import alerts
 from tremorlens.session import use_utc
 from tremorlens.functions.text import format_time, parse_time
@@ -183,18 +183,16 @@ def peaks_job(spark: SparkSession, source: str, out: str, available_now: bool =
                 available_now)
 
 
-def _stagger_query(spark: SparkSession, source: str, out: str, available_now: bool,
-                   max_files_per_trigger: int | None, range_seconds: float) -> StreamingQuery:
-    readings = read_stream(spark, source, schemas.READINGS, max_files_per_trigger)
-    kept = readings.where(F.col("device_id").isNotNull() & finite("sample_t")).select(
-        "device_id", "seq_no", "ingest_time",
-        F.floor(F.unix_millis(sample_timestamp("sample_t")) / F.lit(1000)).alias("_sec"),
-        F.sqrt(F.when(finite("y"), F.col("y")) ** 2 + F.when(finite("z"), F.col("z")) ** 2)
-        .alias("acceleration"))
+def _start_windows(records: DataFrame, path: str, checkpoint: str, available_now: bool,
+                   range_seconds: float) -> StreamingQuery:
+    """Stagger windows of ``device_id, seq_no, ingest_time, y, z, sample_t``."""
+    kept = records.where(F.col("device_id").isNotNull() & finite("sample_t")).select(
+        "device_id", "seq_no", "ingest_time", epoch_second("sample_t").alias("_sec"),
+        acceleration("y", "z").alias("acceleration"))
     kept = kept.where(F.col("_sec").isNotNull()).withWatermark("ingest_time", ARRIVAL_WAIT)
     # One file per device and batch, so that a reader never gets a batch's windows in part.
     windows = state.stream_stagger_windows(kept, range_seconds).repartition("device_id")
-    return _start(windows, f"{out}/windows", f"{out}/_ck/windows", "stagger", available_now)
+    return _start(windows, path, checkpoint, "stagger", available_now)
 
 
 def stagger_job(spark: SparkSession, source: str, out: str, available_now: bool = True,
@@ -203,7 +201,8 @@ def stagger_job(spark: SparkSession, source: str, out: str, available_now: bool
 
     Late records correct windows; :func:`read_windows` gives the latest ones.
     """
-    return _run([_stagger_query(spark, source, out, available_now, max_files_per_trigger,
+    readings = read_stream(spark, source, schemas.READINGS, max_files_per_trigger)
+    return _run([_start_windows(readings, f"{out}/windows", f"{out}/_ck/windows", available_now,
                                 range_seconds)], available_now)
 
 
@@ -213,13 +212,18 @@ def read_windows(spark: SparkSession, out: str) -> DataFrame:
     return state.latest_windows(spark.read.schema(WINDOWS).parquet(f"{out}/windows"))
 
 
-def _finish_or_catch_up(queries: list[StreamingQuery], last: StreamingQuery,
-                        available_now: bool) -> None:
-    """Wait until ``last`` has created the folder that the next stage reads."""
+def _ready(spark: SparkSession, folder: str, queries: list[StreamingQuery],
+           available_now: bool) -> None:
+    """See to it that the next stage can read ``folder``, which ``queries`` write to.
+
+    A replay finishes them first. A live job can't wait for its input to pause, so
+    its stages start together, and the folder is made if no query has done so yet.
+    """
     if available_now:
         Run(queries).wait()
-    else:
-        last.processAllAvailable()
+    else:  # nothing but the folder, as there is no partition to write
+        spark.createDataFrame([], "row int, part int").write.mode("append").partitionBy(
+            "part").parquet(folder)
 
 
 def stagger_warnings_job(spark: SparkSession, source: str, out: str, available_now: bool = True,
@@ -228,21 +232,24 @@ def stagger_warnings_job(spark: SparkSession, source: str, out: str, available_n
     """Readings -> stagger windows -> warnings (``out/warnings``), in window-opening order.
 
     Open windows and each device's last peaks are kept in the checkpoints, so a
-    restart neither loses nor repeats a warning. A window that replaces an emitted
-    one doesn't change the warnings given by then.
+    restart neither loses nor repeats a warning. Records read late correct windows, and
+    these correct warnings: :func:`read_warnings` gives those that stand.
     """
-    first = _stagger_query(spark, source, out, available_now, max_files_per_trigger, range_seconds)
-    _finish_or_catch_up([first], first, available_now)
-    windows = read_stream(spark, f"{out}/windows", WINDOWS, PEAK_FILES).where("NOT replaces").select(
-        "device_id", "peak_acceleration", "window_start",
-        F.timestamp_seconds("_sec").alias("acceleration_time"))
-    warns = state.stream_rolling_warnings(windows, ["window_start", "acceleration_time"],
-                                          kept=("window_start",))
-    second = _start(warns, f"{out}/warnings", f"{out}/_ck/warnings", "stagger-warnings",
-                    available_now)
+    readings = read_stream(spark, source, schemas.READINGS, max_files_per_trigger)
+    first = _start_windows(readings, f"{out}/windows", f"{out}/_ck/windows", available_now, range_seconds)
+    _ready(spark, f"{out}/windows", [first], available_now)
+    windows = read_stream(spark, f"{out}/windows", WINDOWS, PEAK_FILES)
+    second = _start(state.stream_corrected_warnings(windows), f"{out}/warnings", f"{out}/_ck/warnings",
+                    "stagger-warnings", available_now)
     return _run([first, second], available_now)
 
 
+def read_warnings(spark: SparkSession, out: str) -> DataFrame:
+    """Warnings that ``stagger_warnings_job`` or ``warn_job`` gave below ``out``, as last corrected."""
+    use_utc(spark)
+    return state.latest_warnings(spark.read.schema(state.CORRECTED_WARNINGS).parquet(f"{out}/warnings"))
+
+
 def detect_job(spark: SparkSession, source: str, out: str, available_now: bool = True,
                max_files_per_trigger: int | None = None, lateness: str = LATENESS) -> Run:
     """Continuous detection on the raw input stream.
@@ -263,7 +270,7 @@ def detect_job(spark: SparkSession, source: str, out: str, available_now: bool =
                f"{out}/peaks-out", f"{out}/_ck/peaks", "peaks", available_now, fmt="json",
                **_JSON_SINK),
     ]
-    _finish_or_catch_up(queries, queries[1], available_now)
+    _ready(spark, f"{out}/peaks-out", queries, available_now)
     peaks = read_stream(spark, f"{out}/peaks-out", PEAKS_JSON, PEAK_FILES, fmt="json").select(
         F.col("DEVICE_ID").alias("device_id"),
         F.col("PEAK_ACCELERATION").alias("peak_acceleration"),
@@ -315,7 +322,7 @@ def rolling_warnings_job(spark: SparkSession, source: str, out: str, available_n
                        F.col("event_time").alias("acceleration_time"), "arrival_time", "seq_no")
     first = _start(once.repartition("device_id"), f"{out}/peaks", f"{out}/_ck/peaks",
                    "distinct-peaks", available_now)
-    _finish_or_catch_up([first], first, available_now)
+    _ready(spark, f"{out}/peaks", [first], available_now)
     peaks = read_stream(spark, f"{out}/peaks", once.schema, PEAK_FILES)
     warns = state.stream_rolling_warnings(peaks, ["arrival_time", "seq_no"])
     second = _start(warns, f"{out}/warnings", f"{out}/_ck/warnings", "warnings", available_now)
@@ -408,11 +415,12 @@ def read_stored(spark: SparkSession, out: str) -> DataFrame:
     return out_df
 
 
-def alert_batch(batch: DataFrame, devices: DataFrame, recipients: DataFrame, outbox: str) -> None:
+def alert_batch(batch: DataFrame, devices: DataFrame, recipients: DataFrame, outbox: str,
+                half_up: bool = False) -> None:
     """Locate, word and address one micro-batch of first alerts, idempotently."""
     located = alerts.locate_warnings(batch.select("device_id", "warning_acceleration",
                                                   "warning_time"), devices)
-    msgs = alerts.address(alerts.alert_messages(located), recipients)
+    msgs = alerts.address(alerts.alert_messages(located, half_up), recipients)
     rows = msgs.withColumn("id", results.row_id("outbox", "device_id", "part", "protocol",
                                                 "endpoint"))
     sinks.append_new(rows, outbox)
@@ -436,7 +444,47 @@ def alert_job(spark: SparkSession, source: str, devices: Callable[[], DataFrame]
     return _run([q], available_now)
 
 
+def warn_job(spark: SparkSession, source: str | DataFrame, devices: Callable[[], DataFrame],
+             subscribers: DataFrame, out: str, available_now: bool = True,
+             max_files_per_trigger: int | None = None, range_seconds: float = 1.0) -> Run:
+    """The whole service: raw input records -> peaks -> warnings -> alerts to every subscriber.
+
+    Below ``out``: ``quarantine`` (undecodable records with the reason), ``peak_accel``
+    (the peak of every stagger window), ``warnings`` (see :func:`read_warnings`) and
+    ``outbox``. A device alerts once ever, on its first warning in window-opening order,
+    which its state remembers across restarts. ``devices`` is called for every batch, so
+    that an alert is located by the registry as it is then. ``source`` is a folder or
+    any stream with the columns of ``schemas.WIRE_MESSAGES``.
+
+    Peaks and warnings are committed by stream files, each row once. A batch that is
+    tried again writes the same warnings and messages under the same ids, and the
+    tables skip them.
+    """
+    good, bad = wire.decode_wire(read_stream(spark, source, schemas.WIRE_MESSAGES, max_files_per_trigger))
+    queries = [
+        _start_unique(bad, f"{out}/quarantine", f"{out}/_ck/quarantine", "quarantine", available_now),
+        _start_windows(good.withColumnRenamed("arrival_time", "ingest_time"), f"{out}/peak_accel",
+                       f"{out}/_ck/peaks", available_now, range_seconds)]
+    _ready(spark, f"{out}/peak_accel", queries, available_now)
+    recipients = alerts.subscriber_endpoints(subscribers)
+
+    def warn(batch: DataFrame, _id: int) -> None:
+        batch = batch.persist()
+        try:
+            rows = batch.withColumns({
+                "id": results.row_id("warnings", "device_id", "warning_time", "window_start", "version"),
+                "day": F.to_date("warning_time")})
+            sinks.append_new(rows, f"{out}/warnings", partition_by="day")
+            alert_batch(batch.where("first"), devices(), recipients, f"{out}/outbox", half_up=True)
+        finally:
+            batch.unpersist()
+    windows = read_stream(spark, f"{out}/peak_accel", WINDOWS, PEAK_FILES)
+    queries.append(_start_batches(state.stream_corrected_warnings(windows), warn, f"{out}/_ck/warnings",
+                                  "warn", available_now))
+    return _run(queries, available_now)
+
+
 __all__ = ["Run", "alert_job", "consume_job", "decode_stream", "detect_job", "first_alerts_job",
            "ingest_audit_stream", "peaks_job", "read_json_peaks", "read_json_warnings", "read_stored",
-           "read_stream", "read_windows", "rolling_warnings_job", "stagger_job", "stagger_warnings_job",
-           "store_batch"]
+           "read_stream", "read_warnings", "read_windows", "rolling_warnings_job", "stagger_job",
+           "stagger_warnings_job", "store_batch", "warn_job"]
