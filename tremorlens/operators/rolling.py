@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -25,6 +25,26 @@ def rolling_min(df: DataFrame, key: str, bucket: str, order: Sequence[str], valu
     ``bucket`` must not decrease along ``order`` within a ``key``; rows are
     ordered by ``order`` within the key. Nulls are skipped; all-null gives null.
     """
+    d, earlier, helpers = _with_earlier(df, key, bucket, order, value, preceding)
+    return d.withColumn(out, F.least(F.col(value), *earlier)).drop(*helpers)
+
+
+def rolling_minima(df: DataFrame, key: str, bucket: str, order: Sequence[str], value: str,
+                   preceding: int) -> DataFrame:
+    """Add ``minima``, whose item ``p`` is :func:`rolling_min` over ``p`` rows before, up to ``preceding``.
+
+    Each item is the lesser of the one before it and one more value.
+    """
+    d, earlier, helpers = _with_earlier(df, key, bucket, order, value, preceding)
+    minima = F.aggregate(
+        F.array(*earlier), F.array(F.col(value)),
+        lambda found, v: F.concat(found, F.array(F.least(F.element_at(found, -1), v))))
+    return d.withColumn("minima", minima).drop(*helpers)
+
+
+def _with_earlier(df: DataFrame, key: str, bucket: str, order: Sequence[str], value: str,
+                  preceding: int) -> tuple[DataFrame, list[Column], list[str]]:
+    """``df`` with helper columns, ``value`` of the 1st to the last row before, and the helpers' names."""
     part = [key, bucket]
     w = Window.partitionBy(*part).orderBy(*order)
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -50,5 +70,4 @@ def rolling_min(df: DataFrame, key: str, bucket: str, order: Sequence[str], valu
     prev = [F.when(rn > j, F.col(f"_lag{j}"))
             .otherwise(F.try_element_at(F.col("_carry"), rn - F.lit(j + 1)))
             for j in range(1, preceding + 1)]
-    result = d.withColumn(out, F.least(F.col(value), *prev))
-    return result.drop("_rn", "_n", "_carry", *[f"_lag{j}" for j in range(1, preceding + 1)])
+    return d, prev, ["_rn", "_n", "_carry", *(f"_lag{j}" for j in range(1, preceding + 1))]

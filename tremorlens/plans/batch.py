@@ -18,14 +18,18 @@ from tremorlens.operators import (
     gaps,
     lag,
     late,
+    quakes,
+    reconcile,
     registry,
     reports,
     stagger,
+    tuning,
 )
 from tremorlens.operators.sizing import broadcast_if_small
 from tremorlens.plans import params as P
 from tremorlens.session import run_folder, table_folder, use_utc
 from tremorlens.sources import archive as arch
+from tremorlens.sources import archive_store
 from tremorlens.sources import results, sinks, wire
 from tremorlens.sources.tables import read_table, spread
 
@@ -106,6 +110,30 @@ def stagger_alerts(spark: SparkSession, folder: str,
                                                            range_seconds))
 
 
+def tune_thresholds(spark: SparkSession, folder: str) -> DataFrame:
+    """Warnings, devices and events that every threshold and frame length would give.
+
+    The peaks that can warn at all are stored once, so that readings are scanned once.
+    """
+    peaks = detect.bucketed_peaks(detect.sensor_records(_readings(spark, folder)))
+    minima = tuning.frame_minima(peaks)
+    stored = f"{run_folder(spark, 'tuning')}/minima"
+    minima.write.parquet(stored)
+    return tuning.compare_settings(spark.read.schema(minima.schema).parquet(stored))
+
+
+def warning_lead_times(spark: SparkSession, folder: str,
+                       gap_seconds: int = quakes.GAP_SECONDS) -> DataFrame:
+    """Per earthquake and device, the time from the first warning to its strongest shaking."""
+    peaks = detect.bucketed_peaks(detect.sensor_records(_readings(spark, folder)))
+    stored = f"{run_folder(spark, 'lead-times')}/peaks"
+    peaks.write.parquet(stored)
+    peaks = spark.read.schema(peaks.schema).parquet(stored)
+    warnings = detect.warnings_from_rolled(detect.rolled_peaks(peaks))
+    timed = peaks.withColumn("acceleration_time", detect.second_timestamp("_sec"))
+    return quakes.lead_times(timed, warnings, _devices(spark, folder), gap_seconds)
+
+
 def encode_peaks(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Peaks as peaks-stream JSON messages, written to the peaks stream folder."""
     peaks = detect.peak_per_second(_readings(spark, folder))
@@ -270,6 +298,12 @@ def store_warnings(spark: SparkSession, folder: str, table: str | None = None) -
     return _stored_by_day(rows, "warning_time", table)
 
 
+def reconcile_warnings(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored warnings compared with those that the stored peaks call for."""
+    return reconcile.reconcile_warnings(reconcile.expected_warnings(_peaks(spark, folder)),
+                                        _warnings(spark, folder))
+
+
 def table_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Row count of each stored result table."""
     return reports.table_counts(_peaks(spark, folder), _warnings(spark, folder))
@@ -322,6 +356,11 @@ def locate_warnings(spark: SparkSession, folder: str) -> DataFrame:
                           "latitude", "longitude")
 
 
+def earthquakes(spark: SparkSession, folder: str, gap_seconds: int = quakes.GAP_SECONDS) -> DataFrame:
+    """Catalogue of earthquakes from all stored warnings."""
+    return quakes.earthquakes(_warnings(spark, folder), _devices(spark, folder), gap_seconds)
+
+
 def first_alert_per_device(spark: SparkSession, folder: str) -> DataFrame:
     """Each device's earliest-arriving stored warning."""
     return alerts.first_alert_per_device(_warnings(spark, folder))
@@ -391,6 +430,16 @@ def flatten_records(spark: SparkSession, folder: str,
     return samples
 
 
+def convert_archive(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Store the archive by country and day, each record once, and return what the table holds.
+
+    Rejected records are stored beside it with the reason.
+    """
+    table = table or f"{table_folder(spark, folder)}/archive"
+    archive_store.store_archive(_archive(spark, folder), table, f"{table}-quarantine")
+    return archive_store.inventory(archive_store.read_archive(spark, table))
+
+
 def slice_readings(spark: SparkSession, folder: str, start: str = P.REPLAY_START,
                    end: str = P.REPLAY_END, slice_seconds: int = P.SLICE_SECONDS) -> DataFrame:
     """Archived samples cut into 30 s slices per device and numbered."""

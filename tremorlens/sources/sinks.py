@@ -87,7 +87,7 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def append_new(rows: DataFrame, path: str, id_col: str = "id",
-               partition_by: str | None = None) -> None:
+               partition_by: str | list[str] | None = None, records_per_file: int = 0) -> None:
     """Append rows whose id the table at ``path`` lacks; create it if absent.
 
     The table is never dropped. Running the same append again adds nothing,
@@ -95,18 +95,19 @@ def append_new(rows: DataFrame, path: str, id_col: str = "id",
     ``partition_by`` (a column that equal ids always share, such as the event
     date), the table is partitioned by it and only the partitions the new
     rows fall into are read back, so a micro-batch's cost does not grow with
-    the table.
+    the table. Of several such columns, the first decides what is read back.
     """
     spark = rows.sparkSession
+    folders = [partition_by] if isinstance(partition_by, str) else partition_by or []
     existing = read_if_exists(spark, path)
     if existing is not None:
-        if partition_by:
-            keys = [r[0] for r in rows.select(partition_by).distinct().collect()]
-            existing = existing.where(F.col(partition_by).isin(keys))
+        if folders:
+            keys = [r[0] for r in rows.select(folders[0]).distinct().collect()]
+            existing = existing.where(F.col(folders[0]).isin(keys) | F.col(folders[0]).isNull())
         rows = rows.join(existing.select(id_col), id_col, "left_anti")
-    writer = rows.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
+    writer = rows.write.mode("append").option("maxRecordsPerFile", records_per_file)
+    if folders:
+        writer = writer.partitionBy(*folders)
     writer.parquet(path)
 
 
