@@ -39,11 +39,8 @@ def _bit(slot: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))
 
 
-def with_digest(docs: DataFrame, text: str, name: str, everywhere: bool = False) -> DataFrame:
-    """Add SHA-256 of the text without white space where a duplicate is possible.
-
-    Elsewhere the new column is null, unless ``everywhere`` asks for it.
-    """
+def with_digest(docs: DataFrame, text: str, name: str) -> DataFrame:
+    """Add SHA-256 of the text without white space where a duplicate is possible, else null."""
     slot = _slot(without_space(F.col(text)))
     repeated = docs.select(slot.alias("slot")).groupBy("slot").count().where("count > 1")
     word, bits, at = (unused(docs, n) for n in ("_word", "_bits", "_slot"))
@@ -53,7 +50,7 @@ def with_digest(docs: DataFrame, text: str, name: str, everywhere: bool = False)
     hit = F.coalesce(F.col(bits).bitwiseAND(_bit(F.col(at))) != 0, F.lit(False))
     digest = F.sha2(without_space(F.col(text)), 256)
     return (asked.join(F.broadcast(bitmap), word, "left")
-            .withColumn(name, digest if everywhere else F.when(hit, digest))
+            .withColumn(name, F.when(hit, digest))
             .drop(word, bits, at))
 
 
@@ -63,12 +60,14 @@ def exact_groups(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     Of equal texts the row with the most characters stays, then that with the
     smallest key (null last); of rows that agree in both, exactly one.
-    ``digest`` is null for texts found unique early, unless ``digests`` is set.
+    ``digest`` is null for texts found unique early, unless ``digests`` asks for theirs too;
+    either way only the others are grouped.
     Null texts count as empty, and all texts without content are equal.
     """
     narrow = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    hashed = stored(with_digest(narrow, "text", "digest", digests).select(
-        "key", "digest", F.coalesce(F.length("text"), F.lit(0)).alias("chars"),
+    shown = F.coalesce("digest", F.sha2(without_space(F.col("text")), 256)) if digests else F.col("digest")
+    hashed = stored(with_digest(narrow, "text", "digest").select(
+        "key", "digest", shown.alias("shown"), F.coalesce(F.length("text"), F.lit(0)).alias("chars"),
         F.monotonically_increasing_id().alias("row")), "digests")
     best = F.struct((-F.col("chars")).alias("chars"), F.col("key").isNull().alias("no_key"),
                     "key", "row")
@@ -80,7 +79,7 @@ def exact_groups(docs: DataFrame, key: str = "doc_id", text: str = "text",
         F.col("key").alias(key),
         F.when(alone, F.col("key")).otherwise(F.col("best.key")).alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-        (alone | (F.col("best.row") == F.col("row"))).alias("kept"), "digest")
+        (alone | (F.col("best.row") == F.col("row"))).alias("kept"), F.col("shown").alias("digest"))
 
 
 def drop_exact_duplicates(docs: DataFrame, key: str = "doc_id",

@@ -138,7 +138,7 @@ def compare_neighbours(docs: DataFrame, key: str = "doc_id", text: str = "text",
     lasts = own.join(F.broadcast(ends), F.col("key").eqNullSafe(F.col("end"))).select(
         F.col("next").alias("range"), F.lit(True).alias("context"), "key", "text")
     dealt = (own.select("range", F.lit(False).alias("context"), "key", "text").union(lasts)
-             .repartition(len(ranges), "range")
+             .repartitionById(len(ranges), F.col("range"))
              .sortWithinPartitions("range", F.desc("context"), "key", F.xxhash64("text")))
     return (dealt.select("context", "key", "text").mapInArrow(_compare, RESULT)
             .withColumnRenamed("key", key))

@@ -8,6 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorlens.llm.running import running_totals
+from tremorlens.llm.scratch import stored
+
+
+MOST_RANGES = 20_000
 
 
 def key_ranges(sizes: DataFrame, shard_bytes: int) -> list[tuple[int | None, int | None]]:
@@ -15,9 +19,12 @@ def key_ranges(sizes: DataFrame, shard_bytes: int) -> list[tuple[int | None, int
 
     ``sizes`` has ``key`` (long) and ``size``. A range starts where the running
     total passes another ``shard_bytes``; rows with equal keys share a range.
-    The list has one entry per range, that is total size over ``shard_bytes``.
+    The list has one entry per range, that is total size over ``shard_bytes``, but at
+    most about ``MOST_RANGES``: of a larger table the ranges are larger.
     """
-    per_key = sizes.groupBy("key").agg(F.sum("size").alias("size"))
+    per_key = stored(sizes.groupBy("key").agg(F.sum("size").alias("size")), "sizes")
+    total = per_key.agg(F.sum("size")).first()[0] or 0
+    shard_bytes = max(shard_bytes, total // MOST_RANGES)
     before = running_totals(per_key, [F.col("key").asc_nulls_first()], {"before": "size"})
     found = before.groupBy(F.expr(f"before div {shard_bytes}").alias("n")).agg(
         F.min(F.struct("key")).alias("lo"), F.max(F.struct("key")).alias("hi"))

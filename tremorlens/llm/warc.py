@@ -166,7 +166,7 @@ def write_archive(pages: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES,
     rows = keyed.select("page_id", "url", "sha", F.lit(False).alias("mark"),
                         F.lit(None).cast("long").alias("first"), "html").union(marks)
     sorted_rows = (rows.select(range_number(F.col("page_id"), ranges).alias("shard"), "*")
-                   .repartition(max(1, len(ranges)), "shard")
+                   .repartitionById(max(1, len(ranges)), F.col("shard"))
                    .sortWithinPartitions("shard", "page_id", "url", "sha", F.desc("mark")))
     fs, path = FileSystem.from_uri(folder)
     fs.create_dir(path, recursive=True)
