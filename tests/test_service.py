@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from tests.test_streaming import BASE, T0, _reading, _write_batches
 from tremorlens.functions.jsonobj import object_text
 from tremorlens.operators import alerts, stagger
-from tremorlens.schemas import READINGS, WIRE_MESSAGES
+from tremorlens.schemas import DEVICES as DEVICE_VERSIONS
+from tremorlens.schemas import READINGS, RESULT_MESSAGES, WIRE_MESSAGES
 from tremorlens.session import run_folder
 from tremorlens.sources import wire
-from tremorlens.streaming import jobs, state
+from tremorlens.streaming import jobs, located, state
 
 # Made-up devices and recipients.
 DEVICES = ("device_id string, country string, latitude double, longitude double, "
@@ -136,3 +137,28 @@ def test_only_json_objects_are_taken(spark):
     texts = spark.createDataFrame([(t,) for t in good + bad], "t string")
     kept = [r[0] for r in texts.select(object_text(F.col("t"))).collect()]
     assert kept == good + [None] * len(bad)
+
+
+def test_versions_read_after_their_warnings_locate_them(spark):
+    def warning(seq, device, second, value=0.5):
+        data = json.dumps({"DEVICE_ID": device, "WARNING_ACCELERATION": value, "WARNING_TIME": (
+            BASE + dt.timedelta(seconds=second)).strftime("%Y-%m-%d %H:%M:%S.500")})
+        return (seq, "warnings-out", "s", BASE + dt.timedelta(seconds=second), data)
+
+    old = ("1", "mx", 1.0, 1.0, BASE - dt.timedelta(days=3), None)
+    new = ("1", "mx", 2.0, None, BASE + dt.timedelta(seconds=5), BASE + dt.timedelta(seconds=9))
+    other = ("2", "mx", 3.0, 3.0, BASE, None)
+    steps = [([warning(1, "1", 4), warning(2, "1", 5)], []), ([warning(3, "2", 0), warning(4, "1", 4)], [old]),
+             ([], [new, old]), ([warning(5, "1", 9, None)], [other])]
+    run = run_folder(spark, "located")
+    for messages, versions in steps:
+        for rows, schema, name in ((messages, RESULT_MESSAGES, "source"), (versions, DEVICE_VERSIONS, "registry")):
+            spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{run}/{name}")
+        located.locate_job(spark, f"{run}/source", f"{run}/registry", run)
+    last = spark.createDataFrame(steps[-1][0], RESULT_MESSAGES)
+    located.locate_batch(located._both(last, spark.createDataFrame([other], DEVICE_VERSIONS)), 3, run)  # tried again
+    got = sorted((r.device_id, r.warning_time.second, r.latitude, r.longitude, r.version_from)
+                 for r in located.read_located(spark, run).collect())
+    naive = [v[4].replace(tzinfo=None) for v in (old, new, other)]
+    assert got == [("1", 4, 1.0, 1.0, naive[0]), ("1", 5, 2.0, None, naive[1]), ("1", 9, 1.0, 1.0, naive[0]),
+                   ("2", 0, 3.0, 3.0, naive[2])]

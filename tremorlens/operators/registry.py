@@ -62,9 +62,11 @@ def active_readings(readings: DataFrame, devices: DataFrame, as_of) -> DataFrame
 
 
 def locate(events: DataFrame, devices: DataFrame, time_col: str,
-           keys: list[str]) -> DataFrame:
+           keys: list[str], with_version: bool = False) -> DataFrame:
     """Attach ``latitude``/``longitude`` valid at the event's whole second.
 
+    ``with_version`` adds ``version_from``, the start of the version they are from.
+
     As-of lookup: an equi-join on device plus the validity interval, against
     the size-checked, broadcast registry, then the winning version per event
     (identified by ``keys``). Events without a match keep null coordinates.
@@ -79,5 +81,7 @@ def locate(events: DataFrame, devices: DataFrame, time_col: str,
                     F.coalesce(-F.col("_r_longitude"), F.lit(float("-inf"))))
     best = joined.groupBy(*keys).agg(
         F.max_by(F.struct(F.col("_r_latitude").alias("latitude"),
-                          F.col("_r_longitude").alias("longitude")), pref).alias("_loc"))
-    return best.select(*keys, "_loc.latitude", "_loc.longitude")
+                          F.col("_r_longitude").alias("longitude"),
+                          F.col("_r_effective_from").alias("version_from")), pref).alias("_loc"))
+    found = best.select(*keys, "_loc.*")
+    return found if with_version else found.drop("version_from")

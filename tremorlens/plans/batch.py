@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tremorlens.operators import (
     alerts,
     detect,
+    epicentres,
     episodes,
     gaps,
     lag,
@@ -361,6 +362,12 @@ def earthquakes(spark: SparkSession, folder: str, gap_seconds: int = quakes.GAP_
     return quakes.earthquakes(_warnings(spark, folder), _devices(spark, folder), gap_seconds)
 
 
+def earthquake_origins(spark: SparkSession, folder: str,
+                       gap_seconds: int = quakes.GAP_SECONDS) -> DataFrame:
+    """Where and when the earthquakes in the stored warnings began."""
+    return epicentres.quake_origins(_warnings(spark, folder), _devices(spark, folder), gap_seconds)
+
+
 def first_alert_per_device(spark: SparkSession, folder: str) -> DataFrame:
     """Each device's earliest-arriving stored warning."""
     return alerts.first_alert_per_device(_warnings(spark, folder))

@@ -48,3 +48,12 @@ WIRE_PAYLOAD = ("Index VARIANT, device_id VARIANT, x DOUBLE, y DOUBLE, "
 # Fields of one result-stream message; keys are upper case.
 RESULT_PAYLOAD = ("DEVICE_ID VARIANT, COUNT_ACCEL VARIANT, PEAK_ACCELERATION DOUBLE, "
                   "ACCELERATION_TIME STRING, WARNING_ACCELERATION DOUBLE, WARNING_TIME STRING")
+
+DEVICES = T.StructType([
+    T.StructField("device_id", T.StringType()),
+    T.StructField("country", T.StringType()),
+    T.StructField("latitude", T.DoubleType()),
+    T.StructField("longitude", T.DoubleType()),
+    T.StructField("effective_from", T.TimestampType()),
+    T.StructField("effective_to", T.TimestampType()),
+])

@@ -86,6 +86,23 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def _touched(rows: DataFrame, path: str, id_col: str, folder: str) -> DataFrame | None:
+    """Stored ids in the folders that ``rows`` fall into; no other folder is even listed.
+
+    ``folder`` is a date or a plain text or number, whose folder name is its text.
+    """
+    keys = [r[0] for r in rows.select(folder).distinct().collect()]
+    names = ",".join("__HIVE_DEFAULT_PARTITION__" if k is None else str(k) for k in keys)
+    if not keys:
+        return None
+    schema = T.StructType([rows.schema[id_col], rows.schema[folder]])
+    try:
+        return (rows.sparkSession.read.schema(schema).option("basePath", path)
+                .parquet(f"{path}/{folder}={{{names}}}"))
+    except AnalysisException:
+        return None
+
+
 def append_new(rows: DataFrame, path: str, id_col: str = "id",
                partition_by: str | list[str] | None = None, records_per_file: int = 0) -> None:
     """Append rows whose id the table at ``path`` lacks; create it if absent.
@@ -97,13 +114,9 @@ def append_new(rows: DataFrame, path: str, id_col: str = "id",
     rows fall into are read back, so a micro-batch's cost does not grow with
     the table. Of several such columns, the first decides what is read back.
     """
-    spark = rows.sparkSession
     folders = [partition_by] if isinstance(partition_by, str) else partition_by or []
-    existing = read_if_exists(spark, path)
+    existing = _touched(rows, path, id_col, folders[0]) if folders else read_if_exists(rows.sparkSession, path)
     if existing is not None:
-        if folders:
-            keys = [r[0] for r in rows.select(folders[0]).distinct().collect()]
-            existing = existing.where(F.col(folders[0]).isin(keys) | F.col(folders[0]).isNull())
         rows = rows.join(existing.select(id_col), id_col, "left_anti")
     writer = rows.write.mode("append").option("maxRecordsPerFile", records_per_file)
     if folders:

@@ -81,15 +81,17 @@ def _start(df: DataFrame, path: str, checkpoint: str, name: str, available_now:
     return w.start(path)
 
 
-def _start_batches(df: DataFrame, fn, checkpoint: str, name: str,
-                   available_now: bool) -> StreamingQuery:
+def start_batches(df: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str, name: str,
+                  available_now: bool) -> StreamingQuery:
+    """Start a query that hands every micro-batch and its number to ``fn``."""
     w = (df.writeStream.foreachBatch(fn).queryName(_name(name, checkpoint))
          .option("checkpointLocation", checkpoint))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=TRIGGER)
     return w.start()
 
 
-def _run(queries: list[StreamingQuery], available_now: bool) -> Run:
+def run_queries(queries: list[StreamingQuery], available_now: bool) -> Run:
+    """The started queries, finished if they are to stop at the end of their input."""
     run = Run(queries)
     return run.wait() if available_now else run
 
@@ -106,8 +108,12 @@ def _start_unique(df: DataFrame, path: str, checkpoint: str, name: str,
     hour = F.date_format("arrival_time", "yyyyMMddHH").alias("hour")
 
     def store(batch: DataFrame, _id: int) -> None:
-        sinks.append_new(batch.dropDuplicates(["seq_no"]), path, id_col="seq_no", partition_by="hour")
-    return _start_batches(df.select("*", hour), store, checkpoint, name, available_now)
+        rows = batch.dropDuplicates(["seq_no"]).persist()  # decoded once, though read twice
+        try:
+            sinks.append_new(rows, path, id_col="seq_no", partition_by="hour")
+        finally:
+            rows.unpersist()
+    return start_batches(df.select("*", hour), store, checkpoint, name, available_now)
 
 
 def peaks_stream(records: DataFrame, lateness: str = LATENESS) -> DataFrame:
@@ -159,7 +165,7 @@ def decode_stream(spark: SparkSession, source: str, out: str, available_now: boo
     q1 = _start_unique(good, f"{out}/decoded", f"{out}/_ck/decoded", "decoded", available_now)
     q2 = _start_unique(bad, f"{out}/quarantine", f"{out}/_ck/quarantine", "quarantine",
                        available_now)
-    return _run([q1, q2], available_now)
+    return run_queries([q1, q2], available_now)
 
 
 def ingest_audit_stream(spark: SparkSession, source: str, out: str, available_now: bool = True,
@@ -170,7 +176,7 @@ def ingest_audit_stream(spark: SparkSession, source: str, out: str, available_no
     audit = good.select(
         "seq_no", "arrival_time", "shard_id", "device_id",
         sample_timestamp("sample_t").alias("sample_tt"))
-    return _run([_start_unique(audit, f"{out}/audit", f"{out}/_ck/audit", "audit", available_now)],
+    return run_queries([_start_unique(audit, f"{out}/audit", f"{out}/_ck/audit", "audit", available_now)],
                 available_now)
 
 
@@ -179,7 +185,7 @@ def peaks_job(spark: SparkSession, source: str, out: str, available_now: bool =
     """Readings -> per-second peaks (``out/peaks``), each emitted once."""
     readings = read_stream(spark, source, schemas.READINGS, max_files_per_trigger)
     peaks = peaks_stream(readings, lateness)
-    return _run([_start(peaks, f"{out}/peaks", f"{out}/_ck/peaks", "peaks", available_now)],
+    return run_queries([_start(peaks, f"{out}/peaks", f"{out}/_ck/peaks", "peaks", available_now)],
                 available_now)
 
 
@@ -202,7 +208,7 @@ def stagger_job(spark: SparkSession, source: str, out: str, available_now: bool
     Late records correct windows; :func:`read_windows` gives the latest ones.
     """
     readings = read_stream(spark, source, schemas.READINGS, max_files_per_trigger)
-    return _run([_start_windows(readings, f"{out}/windows", f"{out}/_ck/windows", available_now,
+    return run_queries([_start_windows(readings, f"{out}/windows", f"{out}/_ck/windows", available_now,
                                 range_seconds)], available_now)
 
 
@@ -241,7 +247,7 @@ def stagger_warnings_job(spark: SparkSession, source: str, out: str, available_n
     windows = read_stream(spark, f"{out}/windows", WINDOWS, PEAK_FILES)
     second = _start(state.stream_corrected_warnings(windows), f"{out}/warnings", f"{out}/_ck/warnings",
                     "stagger-warnings", available_now)
-    return _run([first, second], available_now)
+    return run_queries([first, second], available_now)
 
 
 def read_warnings(spark: SparkSession, out: str) -> DataFrame:
@@ -279,7 +285,7 @@ def detect_job(spark: SparkSession, source: str, out: str, available_now: bool =
     queries.append(_start(_warning_json_columns(warns), f"{out}/warnings-out",
                           f"{out}/_ck/warnings", "warnings", available_now, fmt="json",
                           **_JSON_SINK))
-    return _run(queries, available_now)
+    return run_queries(queries, available_now)
 
 
 def read_json_peaks(spark: SparkSession, folder: str) -> DataFrame:
@@ -326,10 +332,11 @@ def rolling_warnings_job(spark: SparkSession, source: str, out: str, available_n
     peaks = read_stream(spark, f"{out}/peaks", once.schema, PEAK_FILES)
     warns = state.stream_rolling_warnings(peaks, ["arrival_time", "seq_no"])
     second = _start(warns, f"{out}/warnings", f"{out}/_ck/warnings", "warnings", available_now)
-    return _run([first, second], available_now)
+    return run_queries([first, second], available_now)
 
 
-def _warning_records(msgs: DataFrame) -> DataFrame:
+def warning_records(msgs: DataFrame) -> DataFrame:
+    """Accepted rows of the warnings stream."""
     good, _ = results.decode_results(msgs.where(F.col("stream_name") == "warnings-out"))
     return good.select("device_id", F.col("acceleration").alias("warning_acceleration"),
                        F.col("event_time").alias("warning_time"), "arrival_time", "seq_no")
@@ -339,8 +346,8 @@ def first_alerts_job(spark: SparkSession, source: str, out: str, available_now:
                      max_files_per_trigger: int | None = None) -> Run:
     """Warnings stream -> each device's first warning (``out/alerts``), once ever."""
     msgs = _result_records(spark, source, max_files_per_trigger)
-    first = state.stream_first_alerts(_warning_records(msgs))
-    return _run([_start(first, f"{out}/alerts", f"{out}/_ck/alerts", "alerts", available_now)],
+    first = state.stream_first_alerts(warning_records(msgs))
+    return run_queries([_start(first, f"{out}/alerts", f"{out}/_ck/alerts", "alerts", available_now)],
                 available_now)
 
 
@@ -396,9 +403,9 @@ def consume_job(spark: SparkSession, source: str, out: str, available_now: bool
         start = first.first()["start"]
     msgs = _result_records(spark, source, max_files_per_trigger, start)
     tables = f"{out}/tables"
-    q = _start_batches(msgs, lambda b, _id: store_batch(b, tables), f"{out}/_ck/consume",
+    q = start_batches(msgs, lambda b, _id: store_batch(b, tables), f"{out}/_ck/consume",
                        "consume", available_now)
-    return _run([q], available_now)
+    return run_queries([q], available_now)
 
 
 def read_stored(spark: SparkSession, out: str) -> DataFrame:
@@ -436,12 +443,12 @@ def alert_job(spark: SparkSession, source: str, devices: Callable[[], DataFrame]
     ``devices`` is called for every batch, so that it sees the registry as it is then.
     """
     msgs = _result_records(spark, source, max_files_per_trigger)
-    first = state.stream_first_alerts(_warning_records(msgs))
+    first = state.stream_first_alerts(warning_records(msgs))
     recipients = alerts.subscriber_endpoints(subscribers)
     outbox = f"{out}/outbox"
-    q = _start_batches(first, lambda b, _id: alert_batch(b, devices(), recipients, outbox),
+    q = start_batches(first, lambda b, _id: alert_batch(b, devices(), recipients, outbox),
                        f"{out}/_ck/alerts", "alert", available_now)
-    return _run([q], available_now)
+    return run_queries([q], available_now)
 
 
 def warn_job(spark: SparkSession, source: str | DataFrame, devices: Callable[[], DataFrame],
@@ -479,9 +486,9 @@ def warn_job(spark: SparkSession, source: str | DataFrame, devices: Callable[[],
         finally:
             batch.unpersist()
     windows = read_stream(spark, f"{out}/peak_accel", WINDOWS, PEAK_FILES)
-    queries.append(_start_batches(state.stream_corrected_warnings(windows), warn, f"{out}/_ck/warnings",
+    queries.append(start_batches(state.stream_corrected_warnings(windows), warn, f"{out}/_ck/warnings",
                                   "warn", available_now))
-    return _run(queries, available_now)
+    return run_queries(queries, available_now)
 
 
 __all__ = ["Run", "alert_job", "consume_job", "decode_stream", "detect_job", "first_alerts_job",
