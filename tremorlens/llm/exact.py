@@ -71,9 +71,10 @@ def exact_groups(docs: DataFrame, key: str = "doc_id", text: str = "text",
         F.monotonically_increasing_id().alias("row")), "digests")
     best = F.struct((-F.col("chars")).alias("chars"), F.col("key").isNull().alias("no_key"),
                     "key", "row")
-    groups = (hashed.where("digest IS NOT NULL").groupBy("digest")
-              .agg(F.min(best).alias("best"), F.count("*").alias("group_size"))
-              .where("group_size > 1"))
+    # Stored, so that Spark knows its size: it is sent to every task, or a large group is split.
+    groups = stored(hashed.where("digest IS NOT NULL").groupBy("digest")
+                    .agg(F.min(best).alias("best"), F.count("*").alias("group_size"))
+                    .where("group_size > 1"), "groups")
     alone = F.col("best").isNull()
     return hashed.join(groups, "digest", "left").select(
         F.col("key").alias(key),
