@@ -1,4 +1,4 @@
-"""Earthquakes, lead times, settings, reconciled warnings and the stored archive on small made-up tables."""
+"""Earthquakes, lead times, settings, reconciled warnings, the stored archive and filled history on small made-up tables."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tremorlens.operators import quakes, reconcile, tuning
+from tremorlens.operators import history, quakes, reconcile, tuning
 from tremorlens.session import run_folder
 from tremorlens.sources import archive, archive_store
 
@@ -121,3 +121,18 @@ def test_a_hot_second_sends_one_row_per_task(spark):
                                       F.lit(0.5).alias("warning_acceleration"), F.lit(at(0)).alias("warning_time"))
     [quake] = quakes.earthquakes(rows, spark.createDataFrame([], DEVICES)).collect()
     assert (quake.devices, quake.warnings) == (3, 20_000)
+
+
+def test_history_keeps_the_fuller_second_and_refills_unchanged(spark):
+    stored = spark.createDataFrame(  # two partial rows of one second, one equal to the archive, one without values
+        [("1", 10, 0.5, at(0)), ("1", 12, 0.75, at(0.25)), ("1", 32, 0.5, at(1)), ("1", None, None, at(2))],
+        "device_id string, count_acceleration int, peak_acceleration double, acceleration_time timestamp")
+    archived = spark.createDataFrame(
+        [("1", at(0), 32, 1.0, "archive"), ("1", at(1), 32, 9.0, "archive"), ("01", at(2), 1, 0.25, "archive")],
+        "device_id string, acceleration_time timestamp, count_accel long, peak_acceleration double, source string")
+    filled = history.best_seconds(history.stored_seconds(stored).unionByName(archived))
+    got = {(r.device_id, plain(r.acceleration_time)): tuple(r[2:]) for r in history.with_warnings(filled).collect()}
+    assert got == {("1", 0): (32, 1.0, "archive", 1.0), ("1", 1): (32, 0.5, "stored", 0.5),
+                   ("1", 2): (0, None, "stored", 0.5), ("01", 2): (1, 0.25, "archive", None)}
+    again = history.best_seconds(filled.unionByName(archived))
+    assert sorted(again.collect()) == sorted(filled.collect())

@@ -17,6 +17,7 @@ from tremorlens.operators import (
     epicentres,
     episodes,
     gaps,
+    history,
     lag,
     late,
     quakes,
@@ -476,6 +477,25 @@ def peaks_from_archive(spark: SparkSession, folder: str) -> DataFrame:
                         "count_accel", "peak_acceleration")
 
 
+def backfill_history(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Stored peaks with missing and partial seconds filled from the archive, and their warnings.
+
+    The seconds are stored by day, each version of one once, so a rerun adds none; the
+    best version counts. Bad messages and archive records are quarantined.
+    """
+    table = table or f"{table_folder(spark, folder)}/history"
+    _, bad = arch.split_records(_archive(spark, folder))
+    bad.write.mode("errorifexists").parquet(f"{run_folder(spark, 'quarantine')}/archive_records")
+    stored = history.stored_seconds(results.peaks_table(_accepted(spark, folder, "peaks")))
+    archived = peaks_from_archive(spark, folder).select(
+        *history.SECOND, F.col("count_accel").cast("long"), "peak_acceleration",
+        F.lit(history.ARCHIVE).alias("source"))
+    seconds = history.best_seconds(stored.unionByName(archived))
+    rows = seconds.withColumn("id", results.row_id("history", *seconds.columns))
+    filled = _stored_by_day(rows, "acceleration_time", table)
+    return history.with_warnings(history.best_seconds(filled))
+
+
 def archive_gaps(spark: SparkSession, folder: str,
                  max_gap_seconds: int = gaps.MAX_GAP_SECONDS) -> DataFrame:
     """Runs of seconds a device skipped inside its bursts in the archive."""
