@@ -24,6 +24,7 @@ from tremorlens.operators import (
     reconcile,
     registry,
     reports,
+    series,
     stagger,
     tuning,
 )
@@ -306,6 +307,11 @@ def reconcile_warnings(spark: SparkSession, folder: str) -> DataFrame:
                                         _warnings(spark, folder))
 
 
+def peak_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Every device's stored peaks as series of minutes, hours and days."""
+    return series.peak_series(_peaks(spark, folder))
+
+
 def table_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Row count of each stored result table."""
     return reports.table_counts(_peaks(spark, folder), _warnings(spark, folder))

@@ -86,21 +86,28 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def _touched(rows: DataFrame, path: str, id_col: str, folder: str) -> DataFrame | None:
-    """Stored ids in the folders that ``rows`` fall into; no other folder is even listed.
+def read_parts(spark: SparkSession, path: str, schema: T.StructType | str, folder: str,
+               keys: list) -> DataFrame:
+    """Rows of the table at ``path`` in the folders ``folder=<key>``; no other folder is even listed.
 
-    ``folder`` is a date or a plain text or number, whose folder name is its text.
+    ``folder`` is a date or a plain text or number, whose folder name is its text. No
+    rows come of folders, or of a table, that don't exist yet.
     """
-    keys = [r[0] for r in rows.select(folder).distinct().collect()]
     names = ",".join("__HIVE_DEFAULT_PARTITION__" if k is None else str(k) for k in keys)
-    if not keys:
-        return None
-    schema = T.StructType([rows.schema[id_col], rows.schema[folder]])
     try:
-        return (rows.sparkSession.read.schema(schema).option("basePath", path)
-                .parquet(f"{path}/{folder}={{{names}}}"))
+        if keys:
+            return (spark.read.schema(schema).option("basePath", path)
+                    .parquet(f"{path}/{folder}={{{names}}}"))
     except AnalysisException:
-        return None
+        pass
+    return spark.createDataFrame([], schema)
+
+
+def _touched(rows: DataFrame, path: str, id_col: str, folder: str) -> DataFrame:
+    """Stored ids in the folders that ``rows`` fall into."""
+    keys = [r[0] for r in rows.select(folder).distinct().collect()]
+    schema = T.StructType([rows.schema[id_col], rows.schema[folder]])
+    return read_parts(rows.sparkSession, path, schema, folder, keys)
 
 
 def append_new(rows: DataFrame, path: str, id_col: str = "id",
