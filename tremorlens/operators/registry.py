@@ -85,3 +85,20 @@ def locate(events: DataFrame, devices: DataFrame, time_col: str,
                           F.col("_r_effective_from").alias("version_from")), pref).alias("_loc"))
     found = best.select(*keys, "_loc.*")
     return found if with_version else found.drop("version_from")
+
+
+def countries(events: DataFrame, devices: DataFrame, time_col: str) -> DataFrame:
+    """Add ``country``, where the device stood at the event's time; null if that is unknown.
+
+    Versions are chosen as in :func:`locate`, then by the smallest country. ``events``
+    has one row per ``device_id`` and ``time_col``.
+    """
+    reg = devices.select(*[F.col(c).alias(f"_r_{c}") for c in REGISTRY_COLUMNS])
+    cond = (F.col("device_id") == F.col("_r_device_id")) & valid_at(F.col(time_col), "_r_")
+    far = F.lit(float("inf"))
+    worse = F.struct(-F.unix_micros("_r_effective_from"), F.coalesce("_r_latitude", far),
+                     F.coalesce("_r_longitude", far), F.col("_r_country").isNull(), F.col("_r_country"))
+    others = [c for c in events.columns if c not in ("device_id", time_col)]
+    found = events.join(broadcast_if_small(reg), cond, "left").groupBy("device_id", time_col).agg(
+        F.first(F.struct(*others)).alias("_e"), F.min_by("_r_country", worse).alias("country"))
+    return found.select("country", "device_id", time_col, "_e.*")

@@ -22,6 +22,7 @@ from tremorlens.operators import (
     late,
     quakes,
     reconcile,
+    recording,
     registry,
     reports,
     series,
@@ -413,6 +414,16 @@ def alert_outbox(spark: SparkSession, folder: str, table: str | None = None) ->
     return spark.read.parquet(table).select(*alerts.OUTBOX_COLUMNS)
 
 
+def alert_earthquakes(spark: SparkSession, folder: str,
+                      gap_seconds: int = quakes.GAP_SECONDS) -> DataFrame:
+    """The messages that the first report of every earthquake sends to each recipient."""
+    first = quakes.first_reports(_warnings(spark, folder), gap_seconds)
+    located = alerts.locate_warnings(first.select("device_id", "warning_acceleration", "warning_time"),
+                                     _devices(spark, folder))
+    return alerts.address(alerts.alert_messages(located, half_up=True),
+                          alerts.subscriber_endpoints(read_table(spark, folder, "subscribers")))
+
+
 def first_alert_overall(spark: SparkSession, folder: str) -> DataFrame:
     """Only the first device that reports shaking alerts, located."""
     first = alerts.first_alert_overall(_warnings(spark, folder))
@@ -509,6 +520,11 @@ def archive_gaps(spark: SparkSession, folder: str,
     return gaps.sample_gaps(samples, max_gap_seconds)
 
 
+def archive_live_input(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw input records as records of the sensor archive, one per device and second."""
+    return recording.build_records(decode_messages(spark, folder), _devices(spark, folder))
+
+
 def ingest_archive(spark: SparkSession, folder: str, out: str | None = None,
                    country: str = P.COUNTRY, start: str = P.REPLAY_START,
                    end: str = P.REPLAY_END, as_of: str = P.REGISTRY_AS_OF,

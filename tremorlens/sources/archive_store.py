@@ -24,7 +24,8 @@ STORED = ("id string, country string, device_id string, x array<double>, y array
 RECORDS_PER_FILE = 1_000_000
 
 
-def _area(country: Column) -> Column:
+def area_of(country: Column) -> Column:
+    """The folder name of a country."""
     return F.concat(F.lit("x"), F.hex(F.encode(country, "UTF-8")))
 
 
@@ -42,7 +43,7 @@ def distinct_records(archive: DataFrame) -> tuple[DataFrame, DataFrame]:
     Records equal in every column are one. Copies are combined before they are sent.
     """
     reason = F.coalesce(rejection(), F.when(~finite("end_t"), F.lit("end_t")))
-    rows = archive.select(*ARCHIVE_COLUMNS, _identity().alias("id"), _area(F.col("country")).alias("area"),
+    rows = archive.select(*ARCHIVE_COLUMNS, _identity().alias("id"), area_of(F.col("country")).alias("area"),
                           F.to_date(second_timestamp(epoch_second("end_t"))).alias("day"), reason.alias("reason"))
 
     def once(kept: DataFrame, *more: str) -> DataFrame:
