@@ -20,6 +20,7 @@ from tremorlens.operators import (
     history,
     lag,
     late,
+    onsets,
     quakes,
     reconcile,
     recording,
@@ -138,6 +139,12 @@ def warning_lead_times(spark: SparkSession, folder: str,
     return quakes.lead_times(timed, warnings, _devices(spark, folder), gap_seconds)
 
 
+def pick_onsets(spark: SparkSession, folder: str) -> DataFrame:
+    """First weak waves at every sensor, and how much sooner than its warnings they come."""
+    readings = _readings(spark, folder)
+    return onsets.pick_onsets(readings, detect.sustained_shaking(readings))
+
+
 def encode_peaks(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Peaks as peaks-stream JSON messages, written to the peaks stream folder."""
     peaks = detect.peak_per_second(_readings(spark, folder))
