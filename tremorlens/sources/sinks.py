@@ -111,7 +111,8 @@ def _touched(rows: DataFrame, path: str, id_col: str, folder: str) -> DataFrame:
 
 
 def append_new(rows: DataFrame, path: str, id_col: str = "id",
-               partition_by: str | list[str] | None = None, records_per_file: int = 0) -> None:
+               partition_by: str | list[str] | None = None, records_per_file: int = 0,
+               gather: bool = False) -> None:
     """Append rows whose id the table at ``path`` lacks; create it if absent.
 
     The table is never dropped. Running the same append again adds nothing,
@@ -120,11 +121,15 @@ def append_new(rows: DataFrame, path: str, id_col: str = "id",
     date), the table is partitioned by it and only the partitions the new
     rows fall into are read back, so a micro-batch's cost does not grow with
     the table. Of several such columns, the first decides what is read back.
+    With ``gather``, rows of a folder are brought together first, so that rows spread
+    over many folders don't give a file per folder and task.
     """
     folders = [partition_by] if isinstance(partition_by, str) else partition_by or []
     existing = _touched(rows, path, id_col, folders[0]) if folders else read_if_exists(rows.sparkSession, path)
     if existing is not None:
         rows = rows.join(existing.select(id_col), id_col, "left_anti")
+    if gather:
+        rows = rows.hint("rebalance", *folders)
     writer = rows.write.mode("append").option("maxRecordsPerFile", records_per_file)
     if folders:
         writer = writer.partitionBy(*folders)

@@ -56,7 +56,7 @@ def archive_batch(batch: DataFrame, number: int, devices: DataFrame, out: str) -
         samples = samples.withColumn("second", second_timestamp(epoch_second("sample_t"))).where(
             "second IS NOT NULL").withColumn("hour", F.date_format("second", "yyyyMMddHH")).select(
             "seq_no", "arrival_time", "device_id", "x", "y", "z", "sample_t", "second", "hour")
-        sinks.append_new(samples, f"{out}/samples", id_col="seq_no", partition_by="hour")
+        sinks.append_new(samples, f"{out}/samples", id_col="seq_no", partition_by="hour", gather=True)
 
         second = F.unix_seconds("second")
         first, last = samples.agg(F.min(second), F.max(second)).first()
@@ -75,7 +75,7 @@ def archive_batch(batch: DataFrame, number: int, devices: DataFrame, out: str) -
         empty = moved.select("country", *_SECOND, *(F.lit(None).cast(t).alias(c) for c, t in (
             ("x", "array<double>"), ("y", "array<double>"), ("z", "array<double>"), ("end_t", "double"))),
             "rate", "batch", "day", "area")
-        records.unionByName(empty).repartition("day", "area", "device_id").write.mode("append").partitionBy(
+        records.unionByName(empty).hint("rebalance", "day", "area").write.mode("append").partitionBy(
             "day", "area").parquet(f"{out}/records")
     finally:
         decoded.unpersist()

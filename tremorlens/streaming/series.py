@@ -51,7 +51,7 @@ def store_batch(batch: DataFrame, number: int, out: str) -> None:
     peaks = peaks.distinct().withColumns({"id": results.row_id("peaks", *values),
                                           "hour": F.date_format("acceleration_time", "yyyyMMddHH")}).persist()
     try:
-        sinks.append_new(peaks, f"{out}/peaks", partition_by="hour")
+        sinks.append_new(peaks, f"{out}/peaks", partition_by="hour", gather=True)
         second = F.unix_seconds("acceleration_time")
         first, last = peaks.agg(F.min(second), F.max(second)).first()
         if first is None:
