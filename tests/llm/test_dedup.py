@@ -10,7 +10,7 @@ from collections import defaultdict
 import xxhash
 
 from tests.llm.conftest import ODD_TEXTS
-from tremorlens.llm import exact, simhash
+from tremorlens.llm import components, exact, simhash
 from tremorlens.llm.components import connected_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -129,3 +129,10 @@ def test_dropping_exact_duplicates_keeps_whole_rows(odd_docs, clashing, no_docs)
 def test_only_possible_duplicates_are_hashed_in_full(odd_docs):
     hashed = exact.with_digest(odd_docs, "text", "sha").where("sha IS NOT NULL")
     assert {r.doc_id for r in hashed.collect()} == {1, 3, 4, 5, 6, 9, 100}
+
+
+def test_component_steps_broadcast_nothing(spark, capsys):
+    links = spark.createDataFrame([(2, 1), (3, 2), (5, 4)], "u long, v long")
+    for step in (components._large_star, components._small_star):
+        step(links).explain()
+        assert "Broadcast" not in capsys.readouterr().out
