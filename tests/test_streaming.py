@@ -348,3 +348,12 @@ def test_stagger_warnings_equal_batch_across_a_restart(spark):
     got = spark.read.parquet(f"{work}/out/warnings").select(*columns).collect()
     want = stagger.stagger_warnings(spark.createDataFrame(rows, READINGS)).select(*columns).collect()
     assert sorted(got) == sorted(want) and len(want) > 20
+
+
+def test_stagger_state_covers_many_seconds(spark):
+    rows = [_reading(i, "1", float(i), 0.5, 1000 * i + 100) for i in range(50)]
+    work = tempfile.mkdtemp()
+    _write_batches(spark, [rows], READINGS, f"{work}/src")
+    run = jobs.stagger_job(spark, f"{work}/src", f"{work}/out")
+    kept = max(s["numRowsTotal"] for p in run.queries[0].recentProgress for s in p["stateOperators"])
+    assert 1 <= kept <= 2
