@@ -357,3 +357,15 @@ def test_stagger_state_covers_many_seconds(spark):
     run = jobs.stagger_job(spark, f"{work}/src", f"{work}/out")
     kept = max(s["numRowsTotal"] for p in run.queries[0].recentProgress for s in p["stateOperators"])
     assert 1 <= kept <= 2
+
+
+def test_stored_records_are_one_file_per_hour_and_batch(spark):
+    work = tempfile.mkdtemp()
+    payload = F.encode(F.format_string('{"device_id":"1","y":0.5,"z":0.5,"sample_t":%d}', "id"), "UTF-8")
+    spark.range(0, 4000, 1, 8).select(
+        F.col("id").alias("seq_no"), F.lit("s").alias("shard_id"), F.lit("1").alias("partition_key"),
+        F.timestamp_seconds(F.col("id") * 60).alias("arrival_time"), payload.alias("data")).write.parquet(f"{work}/src")
+    jobs.ingest_audit_stream(spark, f"{work}/src", f"{work}/out")
+    audit = spark.read.parquet(f"{work}/out/audit")
+    assert audit.count() == 4000
+    assert len(audit.inputFiles()) == audit.select("hour").distinct().count() == 67
