@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tremorlens.operators import late, stagger
 from tremorlens.schemas import READINGS, RESULT_MESSAGES, WIRE_MESSAGES
+from tremorlens.sources import sinks
 from tremorlens.streaming import jobs
 
 T0 = 1578199140
@@ -369,3 +370,11 @@ def test_stored_records_are_one_file_per_hour_and_batch(spark):
     audit = spark.read.parquet(f"{work}/out/audit")
     assert audit.count() == 4000
     assert len(audit.inputFiles()) == audit.select("hour").distinct().count() == 67
+
+
+def test_stored_ids_are_not_broadcast(spark, capsys):
+    ids = spark.range(5)
+    missing = sinks._missing(spark.range(8), ids, "id")
+    missing.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert sorted(r.id for r in missing.collect()) == [5, 6, 7]
