@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tremorlens.operators import late, stagger
 from tremorlens.schemas import READINGS, RESULT_MESSAGES, WIRE_MESSAGES
-from tremorlens.sources import sinks
+from tremorlens.sources import sinks, wire
 from tremorlens.streaming import jobs
 
 T0 = 1578199140
@@ -372,6 +372,16 @@ def test_stored_records_are_one_file_per_hour_and_batch(spark):
     assert len(audit.inputFiles()) == audit.select("hour").distinct().count() == 67
 
 
+def test_quarantine_parses_no_fields(spark, capsys):
+    work = tempfile.mkdtemp()
+    _write_batches(spark, [[(1, "s", "1", BASE, bytearray(b"{}"))]], WIRE_MESSAGES, work)
+    good, bad = wire.decode_wire(spark.read.schema(WIRE_MESSAGES).parquet(work))
+    good.explain()
+    assert "variant_get" in capsys.readouterr().out
+    bad.explain()
+    assert "variant_get" not in capsys.readouterr().out
+
+
 def test_stored_ids_are_not_broadcast(spark, capsys):
     ids = spark.range(5)
     missing = sinks._missing(spark.range(8), ids, "id")
