@@ -54,3 +54,10 @@ def test_documents_round_trip(spark, odd_docs, clashing, no_docs, monkeypatch):
     folder = run_folder(spark, "tokens")
     token_files.write_tokens(no_docs, folder, tokenizer)
     assert token_files.read_tokens(spark, folder).count() == 0
+
+
+def test_ids_are_sent_between_tasks_once(odd_docs, capsys):
+    tokenizer = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text()
+    token_files.coded_blocks(odd_docs, tokenizer).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange ") == 1 and "Join" not in plan
