@@ -12,6 +12,7 @@ import xxhash
 from tests.llm.conftest import ODD_TEXTS
 from tremorlens.llm import components, exact, simhash
 from tremorlens.llm.components import connected_components
+from tremorlens.llm.scratch import stored
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -136,3 +137,14 @@ def test_component_steps_broadcast_nothing(spark, capsys):
     for step in (components._large_star, components._small_star):
         step(links).explain()
         assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_near_duplicates_broadcast_no_table(odd_docs, capsys, monkeypatch):
+    def shown(df, name):
+        df.explain()
+        return stored(df, name)
+    monkeypatch.setattr(simhash, "stored", shown)
+    simhash.near_duplicates(odd_docs).explain()
+    simhash.drop_near_duplicates(odd_docs).explain()
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
