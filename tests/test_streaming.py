@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tremorlens.operators import late, stagger
 from tremorlens.schemas import READINGS, RESULT_MESSAGES, WIRE_MESSAGES
 from tremorlens.sources import sinks, wire
-from tremorlens.streaming import jobs
+from tremorlens.streaming import jobs, state
 
 T0 = 1578199140
 BASE = dt.datetime(2020, 1, 5, 4, 39, tzinfo=dt.timezone.utc)
@@ -360,6 +360,15 @@ def test_stagger_state_covers_many_seconds(spark):
     assert 1 <= kept <= 2
 
 
+def test_stagger_state_covers_many_devices(spark):
+    rows = [_reading(4 * d + m, str(d), 60.0 * m, 0.5, 100) for d in range(100) for m in range(4)]
+    work = tempfile.mkdtemp()
+    _write_batches(spark, [rows], READINGS, f"{work}/src")
+    run = jobs.stagger_job(spark, f"{work}/src", f"{work}/out")
+    kept = max(s["numRowsTotal"] for p in run.queries[0].recentProgress for s in p["stateOperators"])
+    assert 4 <= kept <= 4 * state.DEVICE_GROUPS
+
+
 def test_stored_records_are_one_file_per_hour_and_batch(spark):
     work = tempfile.mkdtemp()
     payload = F.encode(F.format_string('{"device_id":"1","y":0.5,"z":0.5,"sample_t":%d}', "id"), "UTF-8")
