@@ -6,6 +6,7 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tremorlens.operators import epicentres
 from tremorlens.operators.quakes import EARTH_RADIUS_KM
@@ -33,6 +34,13 @@ def test_exact_arrivals_give_the_true_origin(spark):
         assert abs((r.origin_time.replace(tzinfo=dt.timezone.utc) - START).total_seconds()) < 0.05
 
 
+def test_few_warnings_are_still_spread_over_tasks(spark):
+    rows = [(quake, float(quake), float(i), START) for quake in range(40) for i in range(4)]
+    warnings = spark.createDataFrame(rows, "quake long, latitude double, longitude double, warning_time timestamp")
+    found = epicentres.estimate_origins(warnings, "quake").select(F.spark_partition_id().alias("task"))
+    assert found.distinct().count() > 1
+
+
 @pytest.mark.parametrize("seed", range(6))
 def test_no_place_nearby_or_far_fits_better(seed):
     rng = np.random.default_rng(seed)

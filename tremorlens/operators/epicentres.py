@@ -116,7 +116,9 @@ def estimate_origins(warnings: DataFrame, key: str, speed: float = WAVE_KM_PER_S
     located = warnings.where("latitude IS NOT NULL AND longitude IS NOT NULL").select(
         key, "latitude", "longitude", F.unix_micros("warning_time").alias("_t"))
     kind = warnings.schema[key].dataType.simpleString()
-    return located.groupBy(key).applyInPandas(estimate, f"{key} {kind}, {ORIGIN}")
+    # Few bytes but much work: with a number given, Spark doesn't merge small partitions into one task.
+    tasks = int(warnings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return located.repartition(tasks, key).groupBy(key).applyInPandas(estimate, f"{key} {kind}, {ORIGIN}")
 
 
 def quake_origins(warnings: DataFrame, devices: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
