@@ -224,6 +224,20 @@ def test_consume_from_a_start_position(spark):
     assert jobs.read_stored(spark, f"{work}/all").count() == 4
 
 
+def test_small_micro_batches_write_one_file_of_peaks(spark):
+    work, usual = tempfile.mkdtemp(), spark.conf.get("spark.sql.shuffle.partitions")
+    batches = [[(100 * b + d, "s", str(d), BASE + dt.timedelta(seconds=60 * b), bytearray(json.dumps(
+        {"device_id": str(d), "y": 0.75, "z": 0.0, "sample_t": T0 + 60 * b}).encode())) for d in range(20)]
+        for b in range(3)]
+    _write_batches(spark, batches, WIRE_MESSAGES, f"{work}/src")
+    jobs.detect_job(spark, f"{work}/src", f"{work}/out", max_files_per_trigger=1, partitions=1)
+    peaks = spark.read.json(f"{work}/out/peaks-out")
+    assert peaks.count() == 40  # those of the last minute are still open
+    # Each minute's peaks are emitted once the next one is read.
+    assert len(peaks.where("DEVICE_ID IS NOT NULL").select(F.input_file_name()).distinct().collect()) == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == usual
+
+
 def test_detect_job_runs_continuously(spark):
     def record(seq, s, k, y, device="007"):
         payload = json.dumps({"Index": k, "device_id": device, "x": 9.8, "y": y, "z": 0.0,
